@@ -6,7 +6,7 @@ landed and reference tables, and returns a lazy DataFrame.
 
 from __future__ import annotations
 
-from stratum.plans import revenue
+from stratum.plans import customer, operations, revenue
 
 VIEWS = {
     "monthly_revenue": revenue.monthly_revenue,
@@ -19,4 +19,19 @@ VIEWS = {
     "star_monthly_rollup": revenue.star_monthly_rollup,
     "customer_purchase_span": revenue.customer_purchase_span,
     "approx_monthly_active_customers": revenue.approx_monthly_active_customers,
+    "customer_rfm": customer.customer_rfm,
+    "customer_value_tiers": customer.customer_value_tiers,
+    "customer_cohort_retention": customer.customer_cohort_retention,
+    "customer_360": customer.customer_360,
+    "ai_adoption": customer.ai_adoption,
+    "product_penetration": customer.product_penetration,
+    "subscription_health": operations.subscription_health,
+    "subscription_renewal_risk": operations.subscription_renewal_risk,
+    "support_sla_performance": operations.support_sla_performance,
+    "support_resolution_percentiles": operations.support_resolution_percentiles,
+    "approx_resolution_percentiles": operations.approx_resolution_percentiles,
+    "cloud_finops": operations.cloud_finops,
+    "customer_cloud_efficiency": operations.customer_cloud_efficiency,
+    "datacenter_operations": operations.datacenter_operations,
+    "cloud_sustainability": operations.cloud_sustainability,
 }
