@@ -6,7 +6,7 @@ landed and reference tables, and returns a lazy DataFrame.
 
 from __future__ import annotations
 
-from stratum.plans import customer, operations, revenue
+from stratum.plans import advanced, customer, external, operations, revenue
 
 VIEWS = {
     "monthly_revenue": revenue.monthly_revenue,
@@ -34,4 +34,15 @@ VIEWS = {
     "customer_cloud_efficiency": operations.customer_cloud_efficiency,
     "datacenter_operations": operations.datacenter_operations,
     "cloud_sustainability": operations.cloud_sustainability,
+    "executive_kpis": advanced.executive_kpis,
+    "revenue_at_risk": advanced.revenue_at_risk,
+    "business_health_score": advanced.business_health_score,
+    "parse_world_bank_payloads": external.parse_world_bank_payloads,
+    "parse_weather_payloads": external.parse_weather_payloads,
+    "parse_fx_payloads": external.parse_fx_payloads,
+    "load_external_facts": external.load_external_facts,
+    "fx_exposure": external.fx_exposure,
+    "macroeconomic_revenue": external.macroeconomic_revenue,
+    "market_opportunity": external.market_opportunity,
+    "weather_cloud_correlation": external.weather_cloud_correlation,
 }
