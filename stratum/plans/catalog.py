@@ -6,7 +6,7 @@ landed and reference tables, and returns a lazy DataFrame.
 
 from __future__ import annotations
 
-from stratum.plans import advanced, customer, external, operations, revenue
+from stratum.plans import advanced, customer, external, ingest, operations, quality, revenue
 
 VIEWS = {
     "monthly_revenue": revenue.monthly_revenue,
@@ -45,4 +45,22 @@ VIEWS = {
     "macroeconomic_revenue": external.macroeconomic_revenue,
     "market_opportunity": external.market_opportunity,
     "weather_cloud_correlation": external.weather_cloud_correlation,
+    "ingest_landed_batches": ingest.ingest_landed_batches,
+    "raw_record_hash": ingest.raw_record_hash,
+    "flag_value_audit": ingest.flag_value_audit,
+    "incremental_append_raw": ingest.incremental_append_raw,
+    "stage_and_quarantine": ingest.stage_and_quarantine,
+    "upsert_customer_dimension": ingest.upsert_customer_dimension,
+    "load_revenue_fact": ingest.load_revenue_fact,
+    "load_subscription_fact": ingest.load_subscription_fact,
+    "load_cloud_usage_fact": ingest.load_cloud_usage_fact,
+    "load_support_ticket_fact": ingest.load_support_ticket_fact,
+    "merge_revenue_corrections": ingest.merge_revenue_corrections,
+    "rebuild_cloud_fact_gated": ingest.rebuild_cloud_fact_gated,
+    "warehouse_refresh": ingest.warehouse_refresh,
+    "dq_rule_results": quality.dq_rule_results,
+    "raw_key_integrity": quality.raw_key_integrity,
+    "unresolved_dimension_diagnosis": quality.unresolved_dimension_diagnosis,
+    "top_unresolved_usage_customers": quality.top_unresolved_usage_customers,
+    "orphan_reference_assertions": quality.orphan_reference_assertions,
 }
