@@ -6,7 +6,7 @@ landed and reference tables, and returns a lazy DataFrame.
 
 from __future__ import annotations
 
-from stratum.plans import advanced, customer, external, ingest, operations, quality, revenue
+from stratum.plans import advanced, customer, dashboard, external, ingest, operations, quality, revenue
 
 VIEWS = {
     "monthly_revenue": revenue.monthly_revenue,
@@ -63,4 +63,17 @@ VIEWS = {
     "unresolved_dimension_diagnosis": quality.unresolved_dimension_diagnosis,
     "top_unresolved_usage_customers": quality.top_unresolved_usage_customers,
     "orphan_reference_assertions": quality.orphan_reference_assertions,
+    "cloud_kpis": dashboard.cloud_kpis,
+    "efficiency_band_distribution": dashboard.efficiency_band_distribution,
+    "sustainability_relative_band": dashboard.sustainability_relative_band,
+    "weather_correlation_long": dashboard.weather_correlation_long,
+    "market_executive_picks": dashboard.market_executive_picks,
+    "top_revenue_risk_customers": dashboard.top_revenue_risk_customers,
+    "top_renewal_risk_subscriptions": dashboard.top_renewal_risk_subscriptions,
+    "customer_portfolio_kpis": dashboard.customer_portfolio_kpis,
+    "revenue_headline_kpis": dashboard.revenue_headline_kpis,
+    "ai_expansion_opportunity": dashboard.ai_expansion_opportunity,
+    "risk_band_summary": dashboard.risk_band_summary,
+    "segment_summary": dashboard.segment_summary,
+    "revenue_concentration": dashboard.revenue_concentration,
 }
