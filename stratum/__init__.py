@@ -8,3 +8,15 @@ a lazy Spark DataFrame plan over the tables it is given.
 """
 
 __all__ = ["session", "sources", "functions", "operators", "plans", "streaming", "ml", "text"]
+
+
+def _ship_code_with_tasks() -> None:
+    """Serialise this package's functions by value, so Python workers need not import it."""
+    import sys
+
+    from pyspark import cloudpickle
+
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
+_ship_code_with_tasks()

@@ -6,7 +6,8 @@ landed and reference tables, and returns a lazy DataFrame.
 
 from __future__ import annotations
 
-from stratum.plans import advanced, customer, dashboard, external, ingest, operations, quality, revenue
+from stratum.plans import (advanced, customer, dashboard, external, ingest, operations, quality, revenue,
+                           statistics)
 
 VIEWS = {
     "monthly_revenue": revenue.monthly_revenue,
@@ -76,4 +77,11 @@ VIEWS = {
     "risk_band_summary": dashboard.risk_band_summary,
     "segment_summary": dashboard.segment_summary,
     "revenue_concentration": dashboard.revenue_concentration,
+    "table_profile": statistics.table_profile,
+    "numeric_summary": statistics.numeric_summary,
+    "correlation_matrix": statistics.correlation_matrix,
+    "correlation_tests": statistics.correlation_tests,
+    "iqr_outliers": statistics.iqr_outliers,
+    "daily_revenue_zscores": statistics.daily_revenue_zscores,
+    "resolution_mean_interval": statistics.resolution_mean_interval,
 }
