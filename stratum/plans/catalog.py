@@ -6,6 +6,7 @@ landed and reference tables, and returns a lazy DataFrame.
 
 from __future__ import annotations
 
+from stratum.ml import churn, features, targets
 from stratum.plans import (advanced, customer, dashboard, external, ingest, operations, quality, revenue,
                            statistics)
 
@@ -84,4 +85,13 @@ VIEWS = {
     "iqr_outliers": statistics.iqr_outliers,
     "daily_revenue_zscores": statistics.daily_revenue_zscores,
     "resolution_mean_interval": statistics.resolution_mean_interval,
+    "churn_trailing_activity": features.churn_trailing_activity,
+    "churn_subscription_state": features.churn_subscription_state,
+    "churn_feature_table": features.churn_feature_table,
+    "churn_future_target": targets.churn_future_target,
+    "current_renewal_target": targets.current_renewal_target,
+    "churn_training_split": targets.churn_training_split,
+    "churn_model_train": churn.churn_model_train,
+    "churn_current_scoring": churn.churn_current_scoring,
+    "feature_drift_guard": churn.feature_drift_guard,
 }
