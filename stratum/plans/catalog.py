@@ -6,7 +6,7 @@ landed and reference tables, and returns a lazy DataFrame.
 
 from __future__ import annotations
 
-from stratum.ml import churn, features, targets
+from stratum.ml import churn, features, models, targets
 from stratum.plans import (advanced, customer, dashboard, external, ingest, operations, quality, revenue,
                            statistics)
 
@@ -94,4 +94,9 @@ VIEWS = {
     "churn_model_train": churn.churn_model_train,
     "churn_current_scoring": churn.churn_current_scoring,
     "feature_drift_guard": churn.feature_drift_guard,
+    "renewal_risk_classifier": models.renewal_risk_classifier,
+    "revenue_risk_regressor": models.revenue_risk_regressor,
+    "forecast_features": models.forecast_features,
+    "revenue_forecast": models.revenue_forecast,
+    "revenue_isolation_anomalies": models.revenue_isolation_anomalies,
 }
