@@ -7,6 +7,7 @@ landed and reference tables, and returns a lazy DataFrame.
 from __future__ import annotations
 
 from stratum.ml import churn, features, models, targets
+from stratum.text import assistant
 from stratum.plans import (advanced, customer, dashboard, external, ingest, operations, quality, revenue,
                            statistics)
 
@@ -99,4 +100,8 @@ VIEWS = {
     "forecast_features": models.forecast_features,
     "revenue_forecast": models.revenue_forecast,
     "revenue_isolation_anomalies": models.revenue_isolation_anomalies,
+    "route_questions": assistant.route_questions,
+    "guardrail_tagging": assistant.guardrail_tagging,
+    "view_evidence_metrics": assistant.view_evidence_metrics,
+    "copilot_context_documents": assistant.copilot_context_documents,
 }
