@@ -9,7 +9,7 @@ from __future__ import annotations
 from stratum.ml import churn, features, models, targets
 from stratum.text import assistant
 from stratum.plans import (advanced, customer, dashboard, external, ingest, operations, quality, revenue,
-                           statistics)
+                           report, statistics)
 
 VIEWS = {
     "monthly_revenue": revenue.monthly_revenue,
@@ -104,4 +104,5 @@ VIEWS = {
     "guardrail_tagging": assistant.guardrail_tagging,
     "view_evidence_metrics": assistant.view_evidence_metrics,
     "copilot_context_documents": assistant.copilot_context_documents,
+    "report_dataset_pack": report.report_dataset_pack,
 }
