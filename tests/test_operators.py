@@ -137,3 +137,21 @@ def test_student_t():
     assert math.isclose(t_quantile(0.975, 1), 12.70620474, rel_tol=1e-6)
     assert math.isclose(t_two_sided_p(2.0, 10), 0.07338803, rel_tol=1e-5)
     assert t_two_sided_p(float("inf"), 5) == 0.0
+
+
+def test_pearson_and_spearman_match_pandas(spark, root_tiny):
+    from stratum.plans.statistics import _profile_frame, correlations
+
+    df, cols = _profile_frame(spark, root_tiny)
+    pdf = df.toPandas()[cols]
+    got = {(r.method, r.column_x, r.column_y): r.correlation
+           for r in correlations(spark, root_tiny, methods=("pearson", "spearman")).collect()}
+    for method in ("pearson", "spearman"):
+        ref = pdf.corr(method=method)
+        for x in cols:
+            for y in cols:
+                want, have = ref.loc[x, y], got[(method, x, y)]
+                if want != want:
+                    assert have is None
+                else:
+                    assert have is not None and math.isclose(have, want, rel_tol=1e-9, abs_tol=1e-9)
