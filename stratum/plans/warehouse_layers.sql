@@ -1,6 +1,6 @@
 -- Warehouse layers as common table expressions (DuckDB dialect), the
 -- independent statement of the raw, staging, dimension and fact rules that
--- the reference queries of the views build on.
+-- DuckDB statements of the views build on.
 raw_revenue AS (
     SELECT * FROM revenue_txns WHERE transaction_id IS NOT NULL
     QUALIFY row_number() OVER (PARTITION BY transaction_id ORDER BY landed_at, src_file, src_line) = 1
