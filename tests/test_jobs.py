@@ -163,3 +163,27 @@ def test_gated_publish(spark, root_tiny):
     gates = VIEWS["rebuild_cloud_fact_gated"](spark, root_tiny).first()
     assert res["published"] == gates.published
     assert os.path.exists(os.path.join(out, "_CURRENT")) == bool(gates.published)
+
+
+def test_approximate_queries_within_stated_error(spark, root_small):
+    approx = {r.revenue_month: r for r in VIEWS["approx_monthly_active_customers"](spark, root_small).collect()}
+    exact = {r.revenue_month: r for r in VIEWS["monthly_revenue"](spark, root_small).collect()}
+    assert approx.keys() == exact.keys()
+    for m, r in approx.items():
+        for got, want in [(r.approx_active_customers, exact[m].active_customers),
+                          (r.approx_active_products, exact[m].active_products)]:
+            assert abs(got - want) <= (1 if want < 20 else 0.05 * want)
+        assert r.net_revenue_usd == exact[m].net_revenue_usd
+    tickets = VIEWS["load_support_ticket_fact"](spark, root_small).where(F.col("resolution_hours").isNotNull())
+    values = {}
+    for r in tickets.select("severity", F.col("resolution_hours").cast("double").alias("h")).collect():
+        values.setdefault(r.severity, []).append(r.h)
+    for r in VIEWS["approx_resolution_percentiles"](spark, root_small).collect():
+        vals = sorted(values[r.severity])
+        n = len(vals)
+        assert r.resolved_tickets == n
+        got = [r.p50_resolution_hours, r.p75_resolution_hours, r.p90_resolution_hours, r.p95_resolution_hours]
+        assert got == sorted(got)
+        for q, v in zip((0.5, 0.75, 0.9, 0.95), got):
+            ranks = [i + 1 for i, x in enumerate(vals) if x == v]
+            assert ranks and min(abs(k - q * n) for k in ranks) <= max(1, 0.01 * n)
