@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stratum.functions.columns import dbl, ratio_or_zero
-from stratum.plans.advanced import revenue_at_risk
+from stratum.plans.advanced import revenue_at_risk_scores
 from stratum.plans.context import warehouse
 from stratum.plans.customer import ai_adoption, customer_360
 from stratum.plans.external import fx_exposure, macroeconomic_revenue, market_opportunity, weather_cloud_correlation
@@ -110,7 +110,7 @@ def market_executive_picks(spark: SparkSession, root: str) -> DataFrame:
 
 def top_revenue_risk_customers(spark: SparkSession, root: str, n: int = 25) -> DataFrame:
     """The customers with the most revenue at risk (account-management worklist)."""
-    r = revenue_at_risk(spark, root)
+    r = revenue_at_risk_scores(spark, root)
     order = [F.col("revenue_at_risk_usd").desc(), F.col("customer_id").asc()]
     top = r.orderBy(*order).limit(n)
     return top.select(F.row_number().over(Window.orderBy(*order)).cast("int").alias("position"),
@@ -134,7 +134,7 @@ def customer_portfolio_kpis(spark: SparkSession, root: str) -> DataFrame:
     c = customer_360(spark, root).agg(
         F.count(F.lit(1)).alias("customers"),
         F.count(F.when(F.col("is_ai_customer") == F.lit(True), 1)).alias("ai_customers"))
-    r = revenue_at_risk(spark, root)
+    r = revenue_at_risk_scores(spark, root)
     total = r.agg(F.sum("revenue_at_risk_usd").alias("total"))
     top10 = (r.select("revenue_at_risk_usd").orderBy(F.col("revenue_at_risk_usd").desc()).limit(10)
              .agg(F.sum("revenue_at_risk_usd").alias("top10")))
@@ -178,7 +178,7 @@ def ai_expansion_opportunity(spark: SparkSession, root: str) -> DataFrame:
 
 def risk_band_summary(spark: SparkSession, root: str) -> DataFrame:
     """Customers and revenue at risk per revenue-risk band with share of the total."""
-    r = revenue_at_risk(spark, root)
+    r = revenue_at_risk_scores(spark, root)
     g = r.groupBy("revenue_risk_band").agg(F.count(F.lit(1)).alias("customers"),
                                            F.round(F.sum("revenue_at_risk_usd"), 2).alias("at_risk"))
     total = F.sum("at_risk").over(Window.partitionBy())
