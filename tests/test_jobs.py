@@ -187,3 +187,75 @@ def test_approximate_queries_within_stated_error(spark, root_small):
         for q, v in zip((0.5, 0.75, 0.9, 0.95), got):
             ranks = [i + 1 for i, x in enumerate(vals) if x == v]
             assert ranks and min(abs(k - q * n) for k in ranks) <= max(1, 0.01 * n)
+
+
+def _latest_by(rows, key, order):
+    best = {}
+    for r in rows:
+        k = key(r)
+        if k not in best or order(r) > order(best[k]):
+            best[k] = r
+    return best
+
+
+def test_payload_parsers_match_plain_json(spark, root_tiny):
+    from decimal import ROUND_HALF_UP, Decimal
+
+    raw = spark.read.parquet(os.path.join(root_tiny, "api_payloads.parquet")).collect()
+
+    def q(v, places):
+        return None if v is None else Decimal(str(v)).quantize(Decimal(1).scaleb(-places), rounding=ROUND_HALF_UP)
+
+    fx_rows = []
+    for p in raw:
+        if p.source != "fx" or p.http_status != 200:
+            continue
+        for pos, x in enumerate(json.loads(p.body)):
+            if x["base"] == "USD":
+                cur, rate = x["quote"], Decimal(1) / Decimal(str(x["rate"]))
+            elif x["quote"] == "USD":
+                cur, rate = x["base"], Decimal(str(x["rate"]))
+            else:
+                continue
+            fx_rows.append((x["date"], cur, rate.quantize(Decimal("1e-10"), rounding=ROUND_HALF_UP),
+                            (p.fetched_at, p.payload_id, pos)))
+    want_fx = {k: v[2] for k, v in _latest_by(fx_rows, lambda r: (r[0], r[1]), lambda r: r[3]).items()}
+    got_fx = {(str(r.rate_date), r.currency_code): r.rate_to_usd for r in payloads.parse_fx(
+        spark.read.parquet(os.path.join(root_tiny, "api_payloads.parquet"))).collect()}
+    assert got_fx == want_fx
+
+    wx_rows = []
+    for p in raw:
+        if p.source != "weather" or p.http_status != 200:
+            continue
+        try:
+            body = json.loads(p.body)
+        except ValueError:
+            continue
+        d = body.get("daily") if isinstance(body, dict) else None
+        if not d:
+            continue
+        for i, day in enumerate(d["time"]):
+            wx_rows.append((p.request_key.split("/")[1], day, q(d["temperature_2m_mean"][i], 3),
+                            q(d["precipitation_sum"][i], 3), (p.fetched_at, p.payload_id)))
+    want_wx = {k: (v[2], v[3]) for k, v in _latest_by(wx_rows, lambda r: (r[0], r[1]), lambda r: r[4]).items()}
+    got_wx = {(r.datacenter_code, str(r.weather_date)): (r.mean_temperature_c, r.precipitation_mm)
+              for r in payloads.parse_weather(spark.read.parquet(os.path.join(root_tiny, "api_payloads.parquet")))
+              .collect()}
+    assert got_wx == want_wx
+
+    wb_rows = []
+    for p in raw:
+        if p.source != "worldbank" or p.http_status != 200:
+            continue
+        body = json.loads(p.body)
+        if not (isinstance(body, list) and len(body) >= 2 and isinstance(body[1], list)):
+            continue
+        for pos, rec in enumerate(body[1]):
+            wb_rows.append((rec["countryiso3code"], rec["indicator"]["id"], int(rec["date"]), q(rec["value"], 8),
+                            (p.fetched_at, p.payload_id, pos)))
+    want_wb = {k: v[3] for k, v in _latest_by(wb_rows, lambda r: (r[0], r[1], r[2]), lambda r: r[4]).items()}
+    got_wb = {(r.country_code, r.indicator_code, r.year_number): r.indicator_value
+              for r in payloads.parse_world_bank(spark.read.parquet(os.path.join(root_tiny, "api_payloads.parquet")))
+              .collect()}
+    assert got_wb == want_wb
