@@ -18,10 +18,10 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stratum.functions.columns import first_failing, flag_is_valid, parse_flag, record_hash
+from stratum.functions.columns import flag_is_valid, parse_flag, record_hash
 from stratum.operators.ranking import global_order
 from stratum.plans.context import warehouse
-from stratum.plans.warehouse import LANDING_ORDER, passes_staging, staging_rules
+from stratum.plans.warehouse import LANDING_ORDER, passes_staging
 from stratum.sources.landed import BUSINESS, KEYS, LANDED_TABLES
 
 FLAG_COLUMNS = {"accounts": "is_ai_customer", "subscriptions": "auto_renew"}
@@ -414,11 +414,3 @@ def warehouse_refresh(spark: SparkSession, root: str) -> DataFrame:
                                                                     "warehouse_rows", "customer_360_rows"]],
                                  F.coalesce(ok, F.lit(False)).alias("propagation_ok")))
     return _union(frames)
-
-
-def staging_reasons(table: str) -> list[str]:
-    return [reason for _, reason in staging_rules(table)]
-
-
-def first_failing_rule(table: str):
-    return first_failing(staging_rules(table))
