@@ -2,9 +2,8 @@
 
 The model is an interpolated modified Kneser-Ney trigram model.  Its symbols are
 the words that trusted text uses often, and for all others their shape: letters,
-capitals, digits and each other character, with repeats collapsed.  A word that
-repeats the one before it has a symbol of its own.  So ordinary unseen words cost
-little, while odd spelling, tables, stray symbols and stuttering cost much.
+capitals, digits and each other character, with repeats collapsed.  So ordinary
+unseen words cost little, while odd spelling, tables and stray symbols cost much.
 
 The model is written as additive corrections: every n-gram has a value, and a
 text's log probability is the sum of the values of the n-grams that it holds.
@@ -45,8 +44,6 @@ _KIND[ord("A"):ord("Z") + 1] = ord("A")
 _KIND[ord("0"):ord("9") + 1] = ord("0")
 #: The symbol before the first and after the last word.
 EDGE = np.uint64(1)
-#: The symbol of a word that repeats the word before it.
-AGAIN = np.uint64(2)
 
 
 def shapes(words: Words) -> np.ndarray:
@@ -68,8 +65,6 @@ def symbols(words: Words, own: np.ndarray) -> np.ndarray:
     at = np.minimum(np.searchsorted(own, words.hashes), max(0, len(own) - 1))
     known = own[at] == words.hashes if len(own) else np.zeros(len(words.hashes), dtype=bool)
     found = np.where(known, words.hashes, shapes(words))
-    again = np.flatnonzero(words.hashes[1:] == words.hashes[:-1]) + 1
-    found[np.setdiff1d(again, words.rows)] = AGAIN
     n = len(words.rows) - 1
     out = np.full(len(found) + 3 * n, EDGE, dtype=np.uint64)
     out[np.arange(len(found)) + 3 * np.repeat(np.arange(n), np.diff(words.rows)) + 2] = found
