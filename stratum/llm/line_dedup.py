@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stratum.llm.arrays import let, windows
+from stratum.llm.arrays import BLANKS, let, windows
 from stratum.llm.storage import stored
 
 WINDOW = 3
@@ -32,8 +32,8 @@ def without_repeated_lines(docs: DataFrame) -> DataFrame:
                    F.xxhash64("doc.text").alias("text"))
     packed = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("doc"))
     packed = packed.select("doc", row.alias("row"))
-    seen = F.filter(F.transform(lines, lambda x, i: F.struct(i.alias("line"), F.trim(F.regexp_replace(
-        x, r"^[\t\r\x0B\x0C ]+|[\t\r\x0B\x0C ]+$", "")).alias("text"))), lambda s: s["text"] != "")
+    seen = F.filter(F.transform(lines, lambda x, i: F.struct(
+        i.alias("line"), F.btrim(x, F.lit(BLANKS)).alias("text"))), lambda s: s["text"] != "")
     hashed = stored(packed.where(F.col("doc.text").isNotNull()).select("row", F.transform(seen, lambda s: F.struct(
         s["line"].alias("line"), F.xxhash64(s["text"]).alias("hash"))).alias("lines"))
         .where(F.size("lines") >= WINDOW).distinct())
