@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from stratum.ml import churn, features, models, targets
 from stratum.text import assistant
-from stratum.plans import (advanced, customer, dashboard, external, ingest, operations, quality, revenue,
+from stratum.plans import (advanced, customer, dashboard, external, history, ingest, operations, quality, revenue,
                            report, statistics)
 
 VIEWS = {
@@ -105,4 +105,13 @@ VIEWS = {
     "view_evidence_metrics": assistant.view_evidence_metrics,
     "copilot_context_documents": assistant.copilot_context_documents,
     "report_dataset_pack": report.report_dataset_pack,
+    "customer_history": history.customer_history,
+    "calendar_activity": history.calendar_activity,
+    "merge_subscription_updates": history.merge_subscription_updates,
+    "merge_ticket_updates": history.merge_ticket_updates,
+    "merge_usage_updates": history.merge_usage_updates,
+    "payload_problems": external.payload_problems,
+    "churn_scoring_summary": churn.churn_scoring_summary,
+    "churn_exposure_by_band": churn.churn_exposure_by_band,
+    "anomaly_agreement": models.anomaly_agreement,
 }

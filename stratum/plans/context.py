@@ -1,20 +1,24 @@
-"""One shared ``Warehouse`` per (session, folder) so composed views reuse layer plans."""
+"""One ``Warehouse`` per session, folder and state of its files, so composed views reuse layer plans.
+
+When files are added to the folder the next call builds new layers over all of them.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import SparkSession
 
 from stratum.plans.warehouse import Warehouse
+from stratum.sources.files import content
 
-_CACHE: dict[tuple[int, str], Warehouse] = {}
+_CACHE: dict[tuple[int, str], tuple[tuple[int, int], Warehouse]] = {}
 
 
 def warehouse(spark: SparkSession, root: str) -> Warehouse:
-    key = (id(spark), root)
-    wh = _CACHE.get(key)
-    if wh is None or wh.spark is not spark:
+    key, found = (id(spark), root), content(spark, root)
+    state, wh = _CACHE.get(key, (None, None))
+    if wh is None or wh.spark is not spark or state != found:
         wh = Warehouse(spark, root)
-        _CACHE[key] = wh
+        _CACHE[key] = found, wh
     return wh
 
 

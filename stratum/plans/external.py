@@ -39,6 +39,11 @@ def parse_weather_payloads(spark: SparkSession, root: str) -> DataFrame:
     return P.parse_weather(_payloads(spark, root))
 
 
+def payload_problems(spark: SparkSession, root: str) -> DataFrame:
+    """API payloads that yield no rows, with the reason."""
+    return P.payload_problems(_payloads(spark, root))
+
+
 def parse_fx_payloads(spark: SparkSession, root: str) -> DataFrame:
     """USD exchange rates, one per currency and business day."""
     return P.parse_fx(_payloads(spark, root))

@@ -22,6 +22,7 @@ from stratum.functions.columns import flag_is_valid, parse_flag, record_hash
 from stratum.operators.ranking import global_order
 from stratum.plans.context import warehouse
 from stratum.plans.warehouse import LANDING_ORDER, passes_staging
+from stratum.sources.files import exists, read_text, write_text
 from stratum.sources.landed import BUSINESS, KEYS, LANDED_TABLES
 
 FLAG_COLUMNS = {"accounts": "is_ai_customer", "subscriptions": "auto_renew"}
@@ -68,7 +69,8 @@ def land_batches(spark: SparkSession, root: str, out_dir: str, run_id: str | Non
     """Write the raw layer of every loaded file, and an audit record per source, under ``out_dir``.
 
     A file with any unparseable flag is rejected whole; the audit record carries
-    the count and five example values.  Returns the per-file status rows.
+    the count and five example values.  A repeated run replaces the raw layer and
+    adds its own audit records.  Returns the per-file status rows.
     """
     wh = warehouse(spark, root)
     run_id = run_id or uuid.uuid4().hex
@@ -78,8 +80,8 @@ def land_batches(spark: SparkSession, root: str, out_dir: str, run_id: str | Non
     for table in LANDED_TABLES:
         df = wh.landed(table)
         rejected = status.where((F.col("source_table") == table) & (F.col("status") == "REJECTED")).select("src_file")
-        loaded = df.join(F.broadcast(rejected), "src_file", "left_anti")
-        typed_raw(loaded, table, run_id, now).write.mode("append").parquet(os.path.join(out_dir, "raw", table))
+        loaded = df.join(rejected, "src_file", "left_anti")
+        typed_raw(loaded, table, run_id, now).write.mode("overwrite").parquet(os.path.join(out_dir, "raw", table))
         flag = FLAG_COLUMNS.get(table)
         examples = ([r[0] for r in df.where(~flag_is_valid(flag)).select(flag).distinct().limit(5).collect()]
                     if flag else [])
@@ -165,14 +167,14 @@ def append_raw(spark: SparkSession, root: str, raw_dir: str, table: str) -> dict
         lambda d: d.join(append_plan(spark, root, table).where(F.col("inserted") == 1)
                          .select("src_file", "src_line"), ["src_file", "src_line"], "left_semi")
         .dropDuplicates(["src_file", "src_line"]))
-    existing = spark.read.parquet(path) if os.path.exists(path) else None
+    existing = spark.read.parquet(path) if exists(spark, path) else None
     before = existing.count() if existing is not None else 0
     new = candidates if existing is None else candidates.join(existing.select(key).distinct(), key, "left_anti")
     new = new.select(*business_columns(table), "src_file", "src_line", "landed_at")
     inserted = new.count()
     if inserted:
         new.write.mode("append").parquet(path)
-    after = spark.read.parquet(path).count() if os.path.exists(path) else 0
+    after = spark.read.parquet(path).count() if exists(spark, path) else 0
     if after != before + inserted:
         raise RuntimeError(f"{table}: {after} rows after append, expected {before} + {inserted}")
     return {"table": table, "before": before, "inserted": inserted, "after": after}
@@ -206,25 +208,15 @@ def upsert_customer_dimension(spark: SparkSession, root: str) -> DataFrame:
     return warehouse(spark, root).customers
 
 
-def _current(folder: str) -> str | None:
-    pointer = os.path.join(folder, "_CURRENT")
-    if not os.path.exists(pointer):
-        return None
-    with open(pointer) as fh:
-        return os.path.join(folder, fh.read().strip())
-
-
-def _publish(folder: str, version: str) -> None:
-    os.makedirs(folder, exist_ok=True)
-    tmp = os.path.join(folder, f"_CURRENT.{uuid.uuid4().hex}")
-    with open(tmp, "w") as fh:
-        fh.write(version)
-    os.replace(tmp, os.path.join(folder, "_CURRENT"))
+def _publish(spark: SparkSession, folder: str, version: str) -> None:
+    """Make a written version the current one."""
+    write_text(spark, f"{folder}/_CURRENT", version)
 
 
 def read_current(spark: SparkSession, folder: str) -> DataFrame | None:
-    path = _current(folder)
-    return spark.read.parquet(path) if path else None
+    """The current version of a stored table, or None before the first."""
+    version = read_text(spark, f"{folder}/_CURRENT")
+    return spark.read.parquet(f"{folder}/{version}") if version else None
 
 
 def merge_customer_dimension(spark: SparkSession, root: str, dim_dir: str) -> dict:
@@ -264,7 +256,7 @@ def merge_customer_dimension(spark: SparkSession, root: str, dim_dir: str) -> di
     dupes = written.groupBy("customer_id").count().where(F.col("count") > 1).count()
     if dupes:
         raise RuntimeError(f"customer dimension version {version} has {dupes} repeated customers")
-    _publish(dim_dir, version)
+    _publish(spark, dim_dir, version)
     lost = (wh.staged("accounts").join(wh.accepted_accounts.select("src_file", "src_line"),
                                        ["src_file", "src_line"], "left_anti").count())
     return {"version": version, "rows": written.count(), "rows_lost_to_unknown_country_or_region": lost}
@@ -302,7 +294,7 @@ def write_facts(spark: SparkSession, root: str, out_dir: str) -> dict:
         writer = None
         if date_col:
             w = df.withColumn("month", F.date_format(date_col, "yyyy-MM"))
-            writer = w.repartition("month").write.partitionBy("month")
+            writer = w.hint("rebalance", "month").write.partitionBy("month")
         else:
             writer = w.write
         writer.mode("overwrite").parquet(os.path.join(out_dir, "warehouse", name))
@@ -344,7 +336,7 @@ def write_merged_revenue(spark: SparkSession, root: str, fact_dir: str) -> dict:
     merged = merge_revenue_corrections(spark, root)
     version = f"v-{uuid.uuid4().hex}"
     merged.write.parquet(os.path.join(fact_dir, version))
-    _publish(fact_dir, version)
+    _publish(spark, fact_dir, version)
     return {"version": version, "rows": spark.read.parquet(os.path.join(fact_dir, version)).count()}
 
 
@@ -380,9 +372,9 @@ def publish_cloud_fact(spark: SparkSession, root: str, fact_dir: str) -> dict:
     recheck = written.count() == gates["fact_rows"] == written.select("usage_id").distinct().count()
     published = bool(gates["published"]) and recheck
     if published:
-        _publish(fact_dir, version)
-    with open(os.path.join(fact_dir, f"{version}.gates.json"), "w") as fh:
-        json.dump({**gates, "published": published, "recheck": recheck}, fh)
+        _publish(spark, fact_dir, version)
+    write_text(spark, f"{fact_dir}/{version}.gates.json",
+               json.dumps({**gates, "published": published, "recheck": recheck}))
     return {**gates, "published": published, "version": version if published else None}
 
 

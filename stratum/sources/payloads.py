@@ -9,6 +9,8 @@ the expected block yield no rows and are listed by ``payload_problems``.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -108,14 +110,22 @@ def parse_fx(payloads: DataFrame) -> DataFrame:
 
 
 def payload_problems(payloads: DataFrame) -> DataFrame:
-    """Payloads that yield no rows: error status, unparseable body or missing record block."""
-    wb_ok = F.from_json(F.get_json_object("body", "$[1]"), WB_RECORD, JSON_OPTS).isNotNull()
-    weather_ok = F.from_json("body", WEATHER_BODY, JSON_OPTS).getField("daily").isNotNull()
-    fx_ok = F.from_json("body", FX_BODY, JSON_OPTS).isNotNull()
-    ok = (F.when(F.col("source") == "worldbank", wb_ok).when(F.col("source") == "weather", weather_ok)
-          .when(F.col("source") == "fx", fx_ok).otherwise(F.lit(False)))
-    reason = (F.when(F.col("http_status") != 200, F.concat(F.lit("http status "), F.col("http_status").cast("string")))
-              .when(~F.coalesce(ok, F.lit(False)), F.lit("unparseable body or missing records")))
-    return (payloads.select("payload_id", "source", "request_key", "fetched_at", "http_status",
-                            reason.alias("problem"))
-            .where(F.col("problem").isNotNull()))
+    """Payloads that yield no rows, with the first reason that applies."""
+    body = F.try_parse_json("body")
+    kind = lambda path: F.schema_of_variant(F.try_variant_get(body, path, "variant"))
+    items = lambda path: F.try_variant_get(body, path, "array<variant>")
+    block = {"worldbank": "$[1]", "weather": "$.daily", "fx": "$"}
+    usable = {
+        "worldbank": F.exists(items("$[1]"), lambda v: F.schema_of_variant(v).startswith("OBJECT")),
+        "weather": F.size(F.coalesce(items("$.daily.time"), F.array().cast("array<variant>"))) > 0,
+        "fx": F.exists(items("$"), lambda v: F.coalesce(
+            (F.try_variant_get(v, "$.base", "string") == "USD") | (F.try_variant_get(v, "$.quote", "string") == "USD"),
+            F.lit(False)))}
+    per_source = lambda checks: reduce(lambda other, s: F.when(F.col("source") == s, F.coalesce(
+        checks[s], F.lit(False))).otherwise(other), checks, F.lit(False))
+    there = {s: kind(path).startswith("OBJECT" if s == "weather" else "ARRAY") for s, path in block.items()}
+    reason = (F.when(~F.col("source").isin(*block), "unknown source").when(F.col("http_status") != 200, "error status")
+              .when(body.isNull(), "truncated body").when(~per_source(there), "missing record block")
+              .when(~per_source(usable), "no records"))
+    return (payloads.select("payload_id", "source", "request_key", "fetched_at", "http_status", reason.alias("reason"))
+            .where(F.col("reason").isNotNull()))

@@ -1,9 +1,7 @@
 """Bulk question routing, guardrail tagging, evidence facts and context documents.
 
-Routing and tagging are per-row regular-expression columns evaluated by the
-JVM on every question (no rule × row join, no Python per row): each domain's
-score is a sum of weighted matches, and the ranking of the eight domains is a
-sort of a small array of structs inside the row.
+A question is split into words once.  Domains are scored by how many of their
+words and neighbouring word pairs it has, as array intersections inside the row.
 """
 
 from __future__ import annotations
@@ -16,121 +14,71 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from stratum.plans.context import warehouse
-from stratum.text.rules import (CATALOG_KEYWORDS, COMPOUND_RULES, DOMAIN_PHRASES, DOMAINS, INJECTION_PATTERNS,
-                                MAX_QUESTION_LENGTH, MUTATION_PATTERNS, PAGE_ALIASES, SECRET_PATTERNS)
-
-
-def normalize(c: Column) -> Column:
-    """Lower case, underscores and dash/slash runs to blanks, blank runs collapsed, trimmed."""
-    t = F.lower(F.coalesce(c, F.lit("")))
-    t = F.regexp_replace(t, "_", " ")
-    t = F.regexp_replace(t, "[-/]+", " ")
-    return F.trim(F.regexp_replace(t, r"\s+", " "))
-
-
-def normalize_text(value: str) -> str:
-    t = str(value or "").lower().replace("_", " ")
-    t = re.sub(r"[-/]+", " ", t)
-    return re.sub(r"\s+", " ", t).strip()
-
-
-def term_pattern(term: str) -> str:
-    """Whole-term pattern: no word character on either side, blanks match any whitespace run."""
-    words = [re.escape(w) for w in normalize_text(term).split(" ") if w]
-    return r"(?i)(?<!\w)" + r"\s+".join(words) + r"(?!\w)"
-
-
-def _weight(term: str, one: int, two: int, more: int) -> int:
-    n = len(normalize_text(term).split())
-    return more if n >= 3 else two if n == 2 else one
-
-
-def domain_score(text: Column, domain: str) -> Column:
-    parts = [F.when(text.rlike(term_pattern(k)), F.lit(_weight(k, 2, 4, 5))).otherwise(F.lit(0))
-             for k in CATALOG_KEYWORDS.get(domain, []) if normalize_text(k)]
-    parts += [F.when(text.rlike(term_pattern(p)), F.lit(_weight(p, 3, 6, 8))).otherwise(F.lit(0))
-              for p in DOMAIN_PHRASES.get(domain, [])]
-    for d, bonus, patterns in COMPOUND_RULES:
-        if d == domain:
-            parts += [F.when(text.rlike("(?i)" + p), F.lit(bonus)).otherwise(F.lit(0)) for p in patterns]
-    return reduce(lambda a, b: a + b, parts, F.lit(0))
-
-
-def normalize_page(c: Column) -> Column:
-    p = normalize(c)
-    expr = p
-    for alias, target in PAGE_ALIASES.items():
-        expr = F.when(p == F.lit(alias), F.lit(target)).otherwise(expr)
-    return expr
-
-
-def route(questions: DataFrame, text_col: str = "question", page_col: str = "page") -> DataFrame:
-    """Primary domain, confidence and two related domains for every row."""
-    text = normalize(F.col(text_col))
-    page = normalize_page(F.col(page_col)) if page_col in questions.columns else F.lit("general")
-    with_scores = questions.withColumn("_text", text).withColumn("_page", page)
-    for d in DOMAINS:
-        score = domain_score(F.col("_text"), d) + F.when(F.col("_page") == d, 1).otherwise(0)
-        with_scores = with_scores.withColumn(f"_s_{d}", score)
-    items = F.array(*[F.struct(F.col(f"_s_{d}").alias("score"), (F.col("_page") == d).alias("on_page"),
-                               F.lit(-i).alias("neg_order"), F.lit(d).alias("domain"))
-                      for i, d in enumerate(DOMAINS)])
-    ranked = F.sort_array(items, asc=False)
-    top = F.get(ranked, 0)
-    fallback = F.when(F.col("_page").isin(*DOMAINS), F.col("_page")).otherwise(F.lit("executive"))
-    best = F.when(top["score"] > 0, top["domain"]).otherwise(fallback)
-    w = with_scores.withColumn("_ranked", ranked).withColumn("primary_domain", best)
-    others = F.filter("_ranked", lambda x: (x["domain"] != F.col("primary_domain")))
-    positive = F.filter(others, lambda x: x["score"] > 0)
-    best_score = F.greatest(F.aggregate(F.filter("_ranked", lambda x: x["domain"] == F.col("primary_domain")),
-                                        F.lit(0), lambda acc, x: acc + x["score"]), F.lit(0))
-    second = F.greatest(F.coalesce(F.get(others, 0)["score"], F.lit(0)), F.lit(0))
-    margin = F.greatest(best_score - second, F.lit(0))
-    conf = F.when(best_score <= 0, F.lit(0.45)).otherwise(
-        F.round(F.least(F.lit(0.50) + F.least(best_score, F.lit(20)) * 0.018
-                        + F.least(margin, F.lit(12)) * 0.012, F.lit(0.98)), 2))
-    return w.select(*questions.columns, "primary_domain", conf.cast("double").alias("confidence"),
-                    F.get(positive, 0)["domain"].alias("related_domain_1"),
-                    F.get(positive, 1)["domain"].alias("related_domain_2"),
-                    best_score.cast("int").alias("domain_score"))
+from stratum.text.rules import (DOMAIN_PHRASES, DOMAIN_WORDS, MAX_QUESTION_LENGTH, PHRASE_WEIGHT, REFUSED, SECRETS)
+
+
+def question_words(text: Column) -> Column:
+    """Lower-case words in the singular: a final s goes, and ies becomes y."""
+    split = F.split(F.lower(F.coalesce(text, F.lit(""))), r"[^\p{L}\p{N}]+")
+    singular = lambda w: (F.when(F.length(w) < 4, w).when(w.endswith("ies"), F.regexp_replace(w, "ies$", "y"))
+                          .otherwise(F.regexp_replace(w, "(?<=[^s])s$", "")))
+    return F.filter(F.transform(split, singular), lambda w: w != "")
+
+
+def _shared(words: str, known: list[str]) -> Column:
+    return F.size(F.array_intersect(words, F.array(*map(F.lit, known))))
+
+
+def route(questions: DataFrame) -> DataFrame:
+    """Primary domain, confidence and up to two related domains for every question.
+
+    A word counts 1, a pair of words 3, and a word of the page's name 1.  The
+    confidence is the primary domain's part of all points, with one point more to
+    share.  A question without any known word goes to the executive domain.
+    """
+    pairs = F.zip_with("words", F.slice("words", F.lit(2), F.size("words")), lambda a, b: F.concat(a, F.lit(" "), b))
+    split = questions.withColumn("words", question_words(F.col("question"))).withColumn(
+        "pairs", F.filter(pairs, lambda p: p.isNotNull())).withColumn("page_words", question_words(F.col("page")))
+    points = [F.struct((_shared("words", words.split()) + PHRASE_WEIGHT * _shared("pairs", DOMAIN_PHRASES[domain])
+                        + _shared("page_words", [domain, *words.split()])).alias("points"), F.lit(-place).alias("place"),
+                       F.lit(domain).alias("domain")) for place, (domain, words) in enumerate(DOMAIN_WORDS.items())]
+    scored = split.withColumn("ranked", F.sort_array(F.array(*points), asc=False))
+    total = F.aggregate("ranked", F.lit(0), lambda a, x: a + x["points"])
+    named = lambda k: F.when(F.get("ranked", F.lit(k))["points"] > 0, F.get("ranked", F.lit(k))["domain"])
+    best = F.get("ranked", F.lit(0))["points"]
+    return scored.select(*questions.columns, F.coalesce(named(0), F.lit("executive")).alias("primary_domain"),
+                         F.round(best / (total + 1), 2).alias("confidence"), named(1).alias("related_domain_1"),
+                         named(2).alias("related_domain_2"), best.alias("domain_score"))
 
 
 def route_questions(spark: SparkSession, root: str) -> DataFrame:
     """Route every assistant question to a business domain with confidence and related domains."""
-    q = warehouse(spark, root).reference("copilot_questions")
-    return route(q.select("question_id", "page", "question")).select(
-        "question_id", "page", "primary_domain", "confidence", "related_domain_1", "related_domain_2", "domain_score")
-
-
-def _any(text: Column, patterns: list[str]) -> Column:
-    return reduce(lambda a, b: a | b, [text.rlike("(?i)" + p) for p in patterns])
-
-
-def tag(questions: DataFrame, text_col: str = "question") -> DataFrame:
-    """Guardrail flags and the first reason: too long, data-changing SQL, secret request, prompt injection."""
-    cleaned = F.trim(F.regexp_replace(F.coalesce(F.col(text_col), F.lit("")), r"\s+", " "))
-    w = questions.withColumn("_clean", cleaned)
-    c = F.col("_clean")
-    flags = {
-        "is_empty": F.length(c) == 0,
-        "is_too_long": F.length(c) > MAX_QUESTION_LENGTH,
-        "is_sql_mutation": _any(c, MUTATION_PATTERNS),
-        "is_secret_request": _any(c, SECRET_PATTERNS),
-        "is_prompt_injection": _any(c, INJECTION_PATTERNS),
-    }
-    reasons = [("is_empty", "empty"), ("is_too_long", "too_long"), ("is_sql_mutation", "sql_mutation"),
-               ("is_secret_request", "secret_request"), ("is_prompt_injection", "prompt_injection")]
-    w = w.withColumns(flags)
-    reason = F.coalesce(*[F.when(F.col(f), F.lit(r)) for f, r in reasons])
-    return w.withColumn("reason", reason).withColumn("allowed", reason.isNull()).drop("_clean")
+    return route(warehouse(spark, root).reference("copilot_questions").select("question_id", "page", "question")).drop(
+        "question")
+
+
+def _named(phrases: list[str]) -> str:
+    """Pattern for any of the phrases, to the end of its word; a blank stands for blanks, _ or -."""
+    return "(?:" + "|".join(re.escape(p).replace(r"\ ", r"[\s_-]*") for p in phrases) + r")(?!\w)"
+
+
+def tag(questions: DataFrame) -> DataFrame:
+    """Flags of each question, the first reason to refuse it, and whether it is allowed."""
+    text = F.lower(F.trim(F.regexp_replace(F.coalesce("question", F.lit("")), r"\s+", " ")))
+    flags = {"empty": F.length("text") == 0, "too_long": F.length("text") > MAX_QUESTION_LENGTH}
+    for reason, (gap, actions, objects) in REFUSED.items():
+        flags[reason] = F.col("text").rlike(
+            rf"\b{_named(actions)}(?:\W+\w+){{0,{gap}}}?\W+{_named(objects)}")
+    flags["secret_request"] = F.col("text").rlike(rf"(?<!\w){_named(SECRETS)}")
+    order = ["empty", "too_long", "sql_mutation", "secret_request", "prompt_injection"]
+    tagged = questions.withColumn("text", text).withColumns({f"is_{name}": flags[name] for name in order})
+    reason = F.coalesce(*[F.when(F.col(f"is_{name}"), F.lit(name)) for name in order])
+    return tagged.withColumn("reason", reason).withColumn("allowed", F.col("reason").isNull()).drop("text")
 
 
 def guardrail_tagging(spark: SparkSession, root: str) -> DataFrame:
     """Tag every assistant question with guardrail flags and the first reason to refuse it."""
-    q = warehouse(spark, root).reference("copilot_questions")
-    return tag(q.select("question_id", "question")).select(
-        "question_id", "is_empty", "is_too_long", "is_sql_mutation", "is_secret_request", "is_prompt_injection",
-        "reason", "allowed")
+    return tag(warehouse(spark, root).reference("copilot_questions").select("question_id", "question")).drop("question")
 
 
 # ------------------------------------------------------------------ evidence
@@ -194,23 +142,21 @@ DOMAIN_VIEWS = {
     "ml": [("revenue_at_risk", "Composite churn-risk score and revenue at risk per customer."),
            ("subscription_renewal_risk", "Rule-based renewal risk per subscription.")],
 }
-SAMPLE_ROWS, SAMPLE_COLUMNS = 12, 30
+SAMPLE_ROWS = 12
 
 
 def _view_document(view: str, definition: str, df: DataFrame) -> DataFrame:
-    cols = df.columns[:SAMPLE_COLUMNS]
+    """Definition, row count, sums of all numeric columns and the leading rows of a view, as JSON."""
     nums = _numeric(df)
     order = [F.col(nums[0]).desc_nulls_last()] if nums else []
-    sample = df.select(*cols).orderBy(*order, *[F.col(c).asc() for c in cols[:1]]).limit(SAMPLE_ROWS)
-    sample_json = sample.agg(F.collect_list(F.to_json(F.struct(*cols))).alias("rows"))
+    sample = df.orderBy(*order, df.columns[0]).limit(SAMPLE_ROWS)
+    rows = sample.agg(F.collect_list(F.struct(*df.columns)).alias("rows"))
     metrics = df.agg(F.count(F.lit(1)).alias("row_count"),
-                     *[F.round(F.sum(F.col(c).cast("double")), 4).alias(f"sum_{c}") for c in nums[:5]])
-    return metrics.crossJoin(sample_json).select(
+                     *[F.round(F.sum(F.col(c).cast("double")), 4).alias(f"sum_{c}") for c in nums])
+    return metrics.crossJoin(rows).select(
         F.lit(view).alias("view_name"),
         F.to_json(F.struct(F.lit(view).alias("view"), F.lit(definition).alias("definition"),
-                           F.struct(*[F.col(c) for c in ["row_count"] + [f"sum_{c}" for c in nums[:5]]])
-                           .alias("metrics"),
-                           F.col("rows").alias("sample_rows"))).alias("doc"))
+                           F.struct(*metrics.columns).alias("metrics"), F.col("rows").alias("sample_rows"))).alias("doc"))
 
 
 def copilot_context_documents(spark: SparkSession, root: str) -> DataFrame:
