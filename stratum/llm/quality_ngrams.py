@@ -26,11 +26,11 @@ from stratum.llm.storage import stored
 from stratum.llm.textarrays import Words, mix, slices, words_of
 
 #: Trusted documents that the model learns from, at most; the choice is by hash of doc_id.
-TRAINING_DOCS = 2000
+TRAINING_DOCS = 1000
 #: Words that are symbols of their own: the most frequent, if seen so often.
 OWN_SYMBOLS, OWN_SYMBOL = 20_000, 20
 #: Trigrams that the model keeps, most frequent first.
-MOST_NGRAMS = 300_000
+MOST_NGRAMS = 100_000
 SHARD_BITS = 5
 #: The share of a language's trusted documents that lies within the threshold.
 QUANTILE = 0.99
@@ -191,7 +191,7 @@ def quality_by_perplexity(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """Per row of ``docs``: doc_id, n_words, perplexity, threshold and kept.
 
     Trusted are documents with quality 1 that aren't marked toxic.  Two thirds of
-    them, up to 2,000, train the model; all of the last third set each language's
+    them, up to 1,000, train the model; all of the last third set each language's
     threshold.  Languages without trusted documents, and null, take the threshold
     over all languages.  Texts without words are rejected.  Without any trusted
     document there is no threshold and every other text is kept.
