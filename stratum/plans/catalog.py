@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from stratum.ml import churn, features, models, targets
 from stratum.text import assistant
-from stratum.plans import (advanced, customer, dashboard, external, history, ingest, operations, quality, revenue,
+from stratum.plans import (advanced, commercial, customer, dashboard, external, history, ingest, operations, quality, revenue,
                            report, statistics)
 
 VIEWS = {
@@ -114,4 +114,8 @@ VIEWS = {
     "churn_scoring_summary": churn.churn_scoring_summary,
     "churn_exposure_by_band": churn.churn_exposure_by_band,
     "anomaly_agreement": models.anomaly_agreement,
+    "contract_value_bridge": commercial.contract_value_bridge,
+    "revenue_restatement": commercial.revenue_restatement,
+    "usage_billing_reconciliation": commercial.usage_billing_reconciliation,
+    "next_best_product": commercial.next_best_product,
 }
