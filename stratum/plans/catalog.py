@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from stratum.ml import churn, features, models, targets
 from stratum.text import assistant
-from stratum.plans import (advanced, commercial, customer, dashboard, external, history, ingest, operations, quality, revenue,
+from stratum.plans import (advanced, commercial, customer, dashboard, external, history, ingest, operations, profiles, quality, revenue,
                            report, statistics)
 
 VIEWS = {
@@ -118,4 +118,7 @@ VIEWS = {
     "revenue_restatement": commercial.revenue_restatement,
     "usage_billing_reconciliation": commercial.usage_billing_reconciliation,
     "next_best_product": commercial.next_best_product,
+    "view_value_profile": profiles.view_value_profile,
+    "churn_feature_importance": churn.churn_feature_importance,
+    "revenue_forecast_metrics": models.revenue_forecast_metrics,
 }
