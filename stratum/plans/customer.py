@@ -1,8 +1,8 @@
 """Customer views: RFM, value tiers, cohorts, the 360 profile, AI adoption and product penetration.
 
-Every customer-grain aggregate is computed on the fact first (partial
-aggregation map-side) and then joined to the dimension, so no fact row is
-shuffled twice and a hot customer collapses before the shuffle.
+Every customer-grain aggregate is computed on the fact first and then joined to
+the dimension.  Facts reach these aggregates spread over tasks by transaction, so
+even a customer with a large share of all rows is summed up in parallel.
 """
 
 from __future__ import annotations

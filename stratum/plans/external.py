@@ -147,11 +147,11 @@ def macroeconomic_revenue(spark: SparkSession, root: str) -> DataFrame:
     cust = (wh.customers.groupBy("country_code")
             .agg(F.count(F.lit(1)).alias("total_customers"),
                  F.count(F.when(F.col("is_ai_customer") == F.lit(True), 1)).alias("ai_customers")))
-    rev = (wh.fact_revenue.join(wh.customers.select("customer_key", F.col("country_code").alias("cc")),
-                                "customer_key", "inner")
-           .groupBy(F.col("cc").alias("country_code"))
-           .agg(F.count(F.lit(1)).alias("txns"), F.count_distinct("customer_id").alias("rev_custs"),
-                F.sum("net_revenue_usd").alias("net"), F.sum("gross_profit_usd").alias("profit")))
+    spent = (wh.fact_revenue.groupBy("customer_id")
+             .agg(F.count(F.lit(1)).alias("txns"), F.sum("net_revenue_usd").alias("net"), F.sum("gross_profit_usd").alias("profit")))
+    rev = (spent.join(wh.customers.select("customer_id", "country_code"), "customer_id").groupBy("country_code")
+           .agg(F.sum("txns").alias("txns"), F.count(F.lit(1)).alias("rev_custs"), F.sum("net").alias("net"),
+                F.sum("profit").alias("profit")))
     c = (wh.countries.where(F.col("active_flag") == F.lit(True)).select("country_code", "country_name")
          .join(cust, "country_code", "left").join(rev, "country_code", "left").join(wide, "country_code", "left"))
     z2 = F.lit(0).cast("decimal(28,2)")

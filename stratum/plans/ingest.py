@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from stratum.functions.columns import flag_is_valid, parse_flag, record_hash
 from stratum.operators.ranking import global_order
+from stratum.operators.spread import spread_join
 from stratum.plans.context import warehouse
 from stratum.plans.warehouse import LANDING_ORDER, passes_staging
 from stratum.sources.files import exists, read_text, write_text
@@ -205,7 +206,7 @@ def write_staging(spark: SparkSession, root: str, out_dir: str) -> DataFrame:
 # ------------------------------------------------------------------- dimension
 def upsert_customer_dimension(spark: SparkSession, root: str) -> DataFrame:
     """Customer dimension from every accepted account row (fresh build, keys 1..n)."""
-    return warehouse(spark, root).customers
+    return warehouse(spark, root).numbered_customers
 
 
 def _publish(spark: SparkSession, folder: str, version: str) -> None:
@@ -227,7 +228,7 @@ def merge_customer_dimension(spark: SparkSession, root: str, dim_dir: str) -> di
     customers get keys after the current maximum, in order of first acceptance.
     """
     wh = warehouse(spark, root)
-    incoming = wh.customers
+    incoming = wh.numbered_customers
     existing = read_current(spark, dim_dir)
     if existing is None:
         merged = incoming
@@ -265,32 +266,36 @@ def merge_customer_dimension(spark: SparkSession, root: str, dim_dir: str) -> di
 # ----------------------------------------------------------------------- facts
 def load_revenue_fact(spark: SparkSession, root: str) -> DataFrame:
     """Revenue fact: staged transactions with resolved customer, product, region and currency."""
-    return warehouse(spark, root).fact_revenue
+    wh = warehouse(spark, root)
+    return wh.keyed(wh.fact_revenue, 2)
 
 
 def load_subscription_fact(spark: SparkSession, root: str) -> DataFrame:
     """Subscription fact: staged contracts with resolved customer and product, flag parsed."""
-    return warehouse(spark, root).fact_subscription
+    wh = warehouse(spark, root)
+    return wh.keyed(wh.fact_subscription, 1)
 
 
 def load_cloud_usage_fact(spark: SparkSession, root: str) -> DataFrame:
     """Usage fact: staged usage with resolved customer, product, region and (where known) datacenter."""
-    return warehouse(spark, root).fact_usage
+    wh = warehouse(spark, root)
+    return wh.keyed(wh.fact_usage, 2)
 
 
 def load_support_ticket_fact(spark: SparkSession, root: str) -> DataFrame:
     """Ticket fact: staged tickets with resolved customer and (where known) product."""
-    return warehouse(spark, root).fact_tickets
+    wh = warehouse(spark, root)
+    return wh.keyed(wh.fact_tickets, 1)
 
 
 def write_facts(spark: SparkSession, root: str, out_dir: str) -> dict:
     """Write the four facts; revenue and usage partitioned by month of their date."""
     wh = warehouse(spark, root)
     out = {}
-    specs = [("fact_revenue", wh.fact_revenue, "transaction_date"), ("fact_cloud_usage", wh.fact_usage, "usage_date"),
-             ("fact_subscription", wh.fact_subscription, None), ("fact_support_ticket", wh.fact_tickets, None)]
-    for name, df, date_col in specs:
-        w = df
+    specs = [("fact_revenue", load_revenue_fact, "transaction_date"), ("fact_cloud_usage", load_cloud_usage_fact, "usage_date"),
+             ("fact_subscription", load_subscription_fact, None), ("fact_support_ticket", load_support_ticket_fact, None)]
+    for name, load, date_col in specs:
+        w = df = load(spark, root)
         writer = None
         if date_col:
             w = df.withColumn("month", F.date_format(date_col, "yyyy-MM"))
@@ -309,7 +314,7 @@ def merge_revenue_corrections(spark: SparkSession, root: str) -> DataFrame:
     """Upsert of every participating revenue row in landing order; only the money columns change."""
     wh = warehouse(spark, root)
     rows = wh.landed("revenue_txns").dropDuplicates(["src_file", "src_line"]).where(passes_staging("revenue_txns"))
-    rows = (rows.join(wh.customer_keys, "customer_id", "left_semi")
+    rows = (spread_join(rows, wh.customers.select("customer_id"), "customer_id", "transaction_id", "left_semi")
             .join(wh.small(wh.products.select("product_code"), "products"), "product_code", "left_semi")
             .join(wh.small(wh.regions.select("region_code"), "regions"), "region_code", "left_semi")
             .join(wh.small(wh.currencies, "currencies"), "currency_code", "left_semi"))
@@ -367,7 +372,7 @@ def publish_cloud_fact(spark: SparkSession, root: str, fact_dir: str) -> dict:
     gates = rebuild_gates(spark, root).first().asDict()
     version = f"v-{uuid.uuid4().hex}"
     path = os.path.join(fact_dir, version)
-    warehouse(spark, root).fact_usage.write.parquet(path)
+    load_cloud_usage_fact(spark, root).write.parquet(path)
     written = spark.read.parquet(path)
     recheck = written.count() == gates["fact_rows"] == written.select("usage_id").distinct().count()
     published = bool(gates["published"]) and recheck

@@ -14,6 +14,8 @@ from stratum.functions.columns import band, dbl, month_start, ratio, rnd
 from stratum.operators.ranking import global_order
 from stratum.plans.context import warehouse
 
+MONEY = ["net_revenue_usd", "estimated_cost_usd", "gross_profit_usd"]
+
 
 def _monthly_sums(spark: SparkSession, root: str) -> DataFrame:
     r = warehouse(spark, root).fact_revenue
@@ -171,18 +173,17 @@ def revenue_anomalies(spark: SparkSession, root: str) -> DataFrame:
 def star_monthly_rollup(spark: SparkSession, root: str) -> DataFrame:
     """Revenue by year, month, region, product family, product and customer segment."""
     wh = warehouse(spark, root)
+    date = F.col("transaction_date")
     r = (wh.fact_revenue
+         .groupBy("customer_id", "region_code", "product_code", F.year(date).cast("int").alias("year_number"),
+                  F.month(date).cast("int").alias("month_number"))
+         .agg(*[F.sum(c).alias(c) for c in MONEY], F.count(F.lit(1)).alias("transactions"))
          .join(wh.small(wh.regions.select("region_code", "region_name"), "regions_names"), "region_code", "inner")
          .join(wh.small(wh.products.select("product_code", "product_family", "product_name"), "product_names"),
                "product_code", "inner")
-         .join(wh.customers.select("customer_key", "customer_segment"), "customer_key", "inner"))
-    return (r.groupBy(F.year("transaction_date").cast("int").alias("year_number"),
-                      F.month("transaction_date").cast("int").alias("month_number"),
-                      "region_name", "product_family", "product_name", "customer_segment")
-            .agg(rnd(F.sum("net_revenue_usd")).alias("net_revenue_usd"),
-                 rnd(F.sum("estimated_cost_usd")).alias("estimated_cost_usd"),
-                 rnd(F.sum("gross_profit_usd")).alias("gross_profit_usd"),
-                 F.count(F.lit(1)).cast("long").alias("transactions"),
+         .join(wh.customers.select("customer_id", "customer_segment"), "customer_id", "inner"))
+    return (r.groupBy("year_number", "month_number", "region_name", "product_family", "product_name", "customer_segment")
+            .agg(*[rnd(F.sum(c)).alias(c) for c in MONEY], F.sum("transactions").cast("long").alias("transactions"),
                  F.count_distinct("customer_id").cast("long").alias("customers")))
 
 

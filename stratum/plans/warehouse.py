@@ -9,7 +9,8 @@ Layer rules:
 * customer dimension: accepted account rows (valid name, segment, known country
   and region) merged per customer: attributes of the latest accepted row,
   signup date of the earliest, surrogate key in order of first acceptance.
-* facts: staged rows whose dimension references resolve by exact match.
+* facts: staged rows whose dimension references resolve by exact match.  Views
+  read them without surrogate keys; ``keyed`` adds these for the stored facts.
 
 All frames are lazy; a ``Warehouse`` caches each frame object so a query that
 uses a layer twice shares one plan (and Spark may reuse its exchanges).
@@ -24,6 +25,7 @@ from pyspark.sql import functions as F
 
 from stratum.functions.columns import SEGMENTS, SEVERITIES, first_failing, parse_flag
 from stratum.operators.ranking import global_order
+from stratum.operators.spread import spread_join
 from stratum.sources.landed import BUSINESS, KEYS, LINEAGE_COLUMNS, read_table
 
 LANDING_ORDER = ["landed_at", "src_file", "src_line"]
@@ -155,8 +157,7 @@ class Warehouse:
                 .join(self.small(codes_r, "regions"), "region_code", "left_semi"))
 
     @cached_property
-    def customers(self) -> DataFrame:
-        """Customer dimension: one row per customer with an accepted account row."""
+    def _merged_customers(self) -> DataFrame:
         attrs = ["customer_name", "industry", "customer_segment", "country_code", "region_code",
                  "employee_band", "annual_revenue_band", "acquisition_channel", "customer_status",
                  "is_ai_customer"]
@@ -165,7 +166,7 @@ class Warehouse:
                   .groupBy("customer_id")
                   .agg(F.min_by(F.struct("signup_date", "landed_at", "src_file", "src_line"), order).alias("first"),
                        F.max_by(F.struct(*attrs, "landed_at"), order).alias("last")))
-        flat = merged.select(
+        return merged.select(
             "customer_id",
             *[F.col("last." + c).alias(c) for c in attrs if c != "is_ai_customer"],
             F.col("first.signup_date").alias("signup_date"),
@@ -175,61 +176,68 @@ class Warehouse:
             F.col("first.src_file").alias("_first_file"),
             F.col("first.src_line").alias("_first_line"),
         )
-        numbered, _ = global_order(flat, [F.col("first_loaded_at").asc(), F.col("_first_file").asc(),
-                                          F.col("_first_line").asc()], rn="customer_key")
+
+    @cached_property
+    def customers(self) -> DataFrame:
+        """Customer dimension without surrogate key: one row per customer with an accepted account row."""
+        return self._merged_customers.drop("_first_file", "_first_line")
+
+    @cached_property
+    def numbered_customers(self) -> DataFrame:
+        """Customer dimension with its surrogate key; numbering sorts all customers."""
+        numbered, _ = global_order(self._merged_customers, [
+            F.col("first_loaded_at").asc(), F.col("_first_file").asc(), F.col("_first_line").asc()], rn="customer_key")
         return numbered.select(
             F.col("customer_key").cast("long"), "customer_id", "customer_name", "industry", "customer_segment",
             "country_code", "region_code", "employee_band", "annual_revenue_band", "acquisition_channel",
             "signup_date", "customer_status", "is_ai_customer", "first_loaded_at", "updated_at")
 
-    @cached_property
-    def customer_keys(self) -> DataFrame:
-        return self.customers.select("customer_id", "customer_key")
-
     # ------------------------------------------------------------------ facts
-    def _resolve_customer(self, df: DataFrame) -> DataFrame:
-        return df.join(self.customer_keys, "customer_id", "inner")
+    def _of_known_customers(self, table: str) -> DataFrame:
+        return spread_join(self.staged(table), self.customers.select("customer_id"), "customer_id", KEYS[table], "left_semi")
+
+    def keyed(self, fact: DataFrame, place: int) -> DataFrame:
+        """``fact`` with the customers' surrogate keys as column number ``place``."""
+        keys = self.numbered_customers.select("customer_id", "customer_key")
+        return spread_join(fact, keys, "customer_id", fact.columns[0]).select(
+            *fact.columns[:place], "customer_key", *fact.columns[place:])
 
     @cached_property
     def fact_revenue(self) -> DataFrame:
         cols = [c for c, _ in BUSINESS["revenue_txns"]]
-        staged = self.staged("revenue_txns")
-        fact = (self._resolve_customer(staged)
+        fact = (self._of_known_customers("revenue_txns")
                 .join(self.small(self.products.select("product_code"), "products"), "product_code", "left_semi")
                 .join(self.small(self.regions.select("region_code"), "regions"), "region_code", "left_semi")
                 .join(self.small(self.currencies, "currencies"), "currency_code", "left_semi"))
-        return fact.select(*cols[:2], "customer_key", *cols[2:])
+        return fact.select(*cols)
 
     @cached_property
     def fact_subscription(self) -> DataFrame:
-        staged = self.staged("subscriptions")
-        fact = (self._resolve_customer(staged)
+        fact = (self._of_known_customers("subscriptions")
                 .join(self.small(self.products.select("product_code"), "products"), "product_code", "left_semi"))
-        return fact.select("subscription_id", "customer_key", "customer_id", "product_code", "start_date",
+        return fact.select("subscription_id", "customer_id", "product_code", "start_date",
                            "end_date", "billing_frequency", "contract_value_usd", "seats",
                            "subscription_status", parse_flag("auto_renew").alias("auto_renew"))
 
     @cached_property
     def fact_usage(self) -> DataFrame:
         cols = [c for c, _ in BUSINESS["cloud_usage"]]
-        staged = self.staged("cloud_usage")
         dcs = self.datacenters.select(F.col("datacenter_code").alias("_dc"))
-        fact = (self._resolve_customer(staged)
+        fact = (self._of_known_customers("cloud_usage")
                 .join(self.small(self.products.select("product_code"), "products"), "product_code", "left_semi")
                 .join(self.small(self.regions.select("region_code"), "regions"), "region_code", "left_semi")
                 .join(self.small(dcs, "datacenters"), F.col("datacenter_code") == F.col("_dc"), "left")
                 .withColumn("datacenter_code", F.col("_dc")).drop("_dc"))
-        return fact.select(*cols[:2], "customer_key", *cols[2:])
+        return fact.select(*cols)
 
     @cached_property
     def fact_tickets(self) -> DataFrame:
         cols = [c for c, _ in BUSINESS["support_tickets"]]
-        staged = self.staged("support_tickets")
         prods = self.products.select(F.col("product_code").alias("_pc"))
-        fact = (self._resolve_customer(staged)
+        fact = (self._of_known_customers("support_tickets")
                 .join(self.small(prods, "products"), F.col("product_code") == F.col("_pc"), "left")
                 .withColumn("product_code", F.col("_pc")).drop("_pc"))
-        return fact.select("ticket_id", "customer_key", *cols[1:])
+        return fact.select(*cols)
 
 
 def lineage_free(table: str) -> list[str]:
