@@ -7,9 +7,10 @@ unseen words cost little, while odd spelling, tables and stray symbols cost much
 
 The model is written as additive corrections: every n-gram has a value, and a
 text's log probability is the sum of the values of the n-grams that it holds.
-Scoring is thus a join of n-grams with the value table.  That table is bounded by
-``MOST_NGRAMS`` and split into shards by hash; each task joins the n-grams of its
-texts shard by shard, so no text is shuffled.
+Counts, discounts and values are computed by Spark over all n-grams of the training
+sample.  ``TRAINING_CHARS`` bounds that sample and so the value table, which is
+split into shards by hash; each task joins the n-grams of its texts shard by shard,
+so no text is shuffled.
 """
 
 from __future__ import annotations
@@ -17,20 +18,17 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stratum.llm.storage import stored
 from stratum.llm.textarrays import Words, mix, slices, words_of
 
-#: Trusted documents that the model learns from, at most; the choice is by hash of doc_id.
-TRAINING_DOCS = 1000
+#: Trusted documents that the model learns from and their characters, at most; the choice is by hash of doc_id.
+TRAINING_DOCS, TRAINING_CHARS = 2000, 8_000_000
 #: Words that are symbols of their own: the most frequent, if seen so often.
 OWN_SYMBOLS, OWN_SYMBOL = 20_000, 20
-#: Trigrams that the model keeps, most frequent first.
-MOST_NGRAMS = 100_000
 SHARD_BITS = 5
 #: The share of a language's trusted documents that lies within the threshold.
 QUANTILE = 0.99
@@ -79,48 +77,61 @@ def ngram_keys(*parts: np.ndarray) -> np.ndarray:
     return key
 
 
-def discounts(counts: np.ndarray) -> np.ndarray:
-    """What counts of 0, 1, 2 and at least 3 give up."""
-    n = [max(1, int((counts == k).sum())) for k in range(1, 5)]
+def discounted(rows: DataFrame) -> Column:
+    """What each row's count ``n`` gives up: one amount each for counts of 1, 2 and at least 3."""
+    found = rows.agg(*[F.count_if(F.col("n") == k) for k in range(1, 5)]).first()
+    n = [max(1, x) for x in found]
     y = n[0] / (n[0] + 2 * n[1])
-    return np.array([0.0] + [min(k, max(0.05, k - (k + 1) * y * n[k] / n[k - 1])) for k in (1, 2, 3)])
+    less = [min(k, max(0.05, k - (k + 1) * y * n[k] / n[k - 1])) for k in (1, 2, 3)]
+    return F.when(F.col("n") == 1, less[0]).when(F.col("n") == 2, less[1]).otherwise(less[2])
 
 
-def fitted(trigrams: pd.DataFrame) -> tuple[np.ndarray, np.ndarray, float]:
+def interpolated(rows: DataFrame, context: list[str], lower: str) -> tuple[DataFrame, DataFrame]:
+    """``rows`` with their probability ``p`` after the context, and the back-off ``weight`` of each context."""
+    rows = rows.withColumn("less", discounted(rows))
+    contexts = rows.groupBy(*context).agg(F.sum("n").alias("total"), (F.sum("less") / F.sum("n")).alias("weight"))
+    return (rows.join(contexts, context)
+            .withColumn("p", (F.col("n") - F.col("less")) / F.col("total") + F.col("weight") * F.col(lower))
+            .drop("less", "total")), contexts.drop("total")
+
+
+def fitted(trigrams: DataFrame) -> tuple[np.ndarray, np.ndarray, float]:
     """Sorted n-gram keys, their values, and the log probability of an unseen symbol.
 
     ``trigrams`` has columns u, v, w and n.  A symbol's value joins its probability
     as a word with its back-off weight as a context, and so does a pair's.
     """
-    def level(rows: pd.DataFrame, context: list[str], lower: pd.Series | float) -> tuple[np.ndarray, pd.DataFrame]:
-        less = discounts(rows["n"].to_numpy())[np.minimum(rows["n"], 3)]
-        sums = rows.assign(less=less).groupby(context, as_index=False).agg(n=("n", "sum"), less=("less", "sum"))
-        sums["weight"] = sums["less"] / sums["n"]
-        found = rows[context].merge(sums, on=context, how="left")
-        return (rows["n"].to_numpy() - less) / found["n"].to_numpy() + found["weight"].to_numpy() * lower, sums
-
-    pairs = trigrams.groupby(["v", "w"], as_index=False).agg(n=("u", "size"))
-    singles = pairs.groupby("w", as_index=False).agg(n=("v", "size")).assign(all=0)
-    uniform = 1 / (len(singles) + 1)
-    singles["p"], rest = level(singles, ["all"], uniform)
-    unseen = float(np.log(max(1e-12, rest["weight"].iloc[0] * uniform)))
-    pairs["p1"] = pairs[["w"]].merge(singles, on="w", how="left")["p"].to_numpy()
-    pairs["p"], after_one = level(pairs, ["v"], pairs["p1"].to_numpy())
-    trigrams = trigrams.merge(pairs[["v", "w", "p"]].rename(columns={"p": "p2"}), on=["v", "w"], how="left")
-    trigrams["p"], after_two = level(trigrams, ["u", "v"], trigrams["p2"].to_numpy())
-
-    log = np.log
-    pairs = pairs.merge(after_one[["v", "weight"]], on="v", how="left")
-    trigrams = trigrams.merge(after_two[["u", "v", "weight"]], on=["u", "v"], how="left")
-    parts = [
-        (ngram_keys(singles["w"].to_numpy()), log(singles["p"]) - unseen),
-        (ngram_keys(after_one["v"].to_numpy()), log(after_one["weight"])),
-        (ngram_keys(pairs["v"].to_numpy(), pairs["w"].to_numpy()), log(pairs["p"] / pairs["weight"] / pairs["p1"])),
-        (ngram_keys(after_two["u"].to_numpy(), after_two["v"].to_numpy()), log(after_two["weight"])),
-        (ngram_keys(*(trigrams[c].to_numpy() for c in "uvw")), log(trigrams["p"] / trigrams["weight"] / trigrams["p2"])),
-    ]
-    keys, place = np.unique(np.concatenate([k for k, _ in parts]), return_inverse=True)
-    return keys, np.bincount(place, np.concatenate([v for _, v in parts])), unseen
+    pairs = stored(trigrams.groupBy("v", "w").agg(F.count("*").alias("n")))
+    singles = stored(pairs.groupBy("w").agg(F.count("*").alias("n")))
+    uniform = 1 / (singles.count() + 1)
+    singles, rest = interpolated(singles.withColumn("all", F.lit(0)).withColumn("p0", F.lit(uniform)), ["all"], "p0")
+    unseen = float(np.log(max(1e-12, rest.first()["weight"] * uniform)))
+    pairs, after_one = interpolated(pairs.join(singles.select("w", F.col("p").alias("p1")), "w"), ["v"], "p1")
+    pairs = stored(pairs)
+    trigrams, after_two = interpolated(trigrams.join(pairs.select("v", "w", F.col("p").alias("p2")), ["v", "w"]), ["u", "v"], "p2")
+
+    def valued(rows: DataFrame, symbols: str, value: Column) -> DataFrame:
+        return rows.select(F.array(*symbols).alias("ngram"), value.alias("value"))
+
+    def keyed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ngrams, values = batch.column("ngram"), batch.column("value")
+            sizes = pa.compute.list_value_length(ngrams).to_numpy()
+            for size in np.unique(sizes):
+                chosen = pa.array(sizes == size)
+                parts = ngrams.filter(chosen).flatten().to_numpy().view(np.uint64).reshape(-1, size).T
+                yield pa.RecordBatch.from_arrays([pa.array(ngram_keys(*parts).view(np.int64)), values.filter(chosen)],
+                                                 names=["key", "value"])
+
+    weight = F.log("weight")
+    table = (valued(singles, "w", F.log("p") - unseen).unionByName(valued(after_one, "v", weight))
+             .unionByName(valued(pairs, "vw", F.log(F.col("p") / F.col("weight") / F.col("p1"))))
+             .unionByName(valued(after_two, "uv", weight))
+             .unionByName(valued(trigrams, "uvw", F.log(F.col("p") / F.col("weight") / F.col("p2"))))
+             .mapInArrow(keyed, "key long, value double").groupBy("key").agg(F.sum("value").alias("value")).toArrow())
+    keys = table.column("key").to_numpy().view(np.uint64)
+    order = np.argsort(keys)
+    return keys[order], table.column("value").to_numpy()[order], unseen
 
 
 def joined(keys: np.ndarray, table: np.ndarray, values: np.ndarray) -> np.ndarray:
@@ -153,10 +164,18 @@ def _trained(texts: DataFrame) -> tuple[np.ndarray, tuple[np.ndarray, np.ndarray
             whole = (s[1:-1] != 1) | (s[:-2] == 1)
             yield pa.RecordBatch.from_arrays([pa.array(x[whole]) for x in (s[:-2], s[1:-1], s[2:])], names=["u", "v", "w"])
 
-    trigrams = (texts.mapInArrow(grouped, "u long, v long, w long").groupBy("u", "v", "w").agg(F.count("*").alias("n"))
-                .orderBy(F.desc("n"), "u", "v", "w").limit(MOST_NGRAMS).toPandas())
-    trigrams[["u", "v", "w"]] = trigrams[["u", "v", "w"]].astype(np.int64).astype(np.uint64)
-    return own, fitted(trigrams) if len(trigrams) else (np.zeros(0, np.uint64), np.zeros(0), 0.0)
+    trigrams = stored(texts.mapInArrow(grouped, "u long, v long, w long").groupBy("u", "v", "w").agg(F.count("*").alias("n")))
+    return own, (np.zeros(0, np.uint64), np.zeros(0), 0.0) if trigrams.isEmpty() else fitted(trigrams)
+
+
+def training_texts(docs: DataFrame, trusted: DataFrame) -> DataFrame:
+    """A bounded sample of the trusted documents; single texts over a tenth of the bound are left out."""
+    some = trusted.orderBy(F.xxhash64("doc_id"), "doc_id").limit(TRAINING_DOCS)
+    found = stored(docs.where(F.length("text") <= TRAINING_CHARS // 10).join(F.broadcast(some), "doc_id", "left_semi")
+                   .groupBy("doc_id").agg(F.min("text").alias("text")))
+    so_far = F.sum(F.length("text")).over(Window.orderBy(F.xxhash64("doc_id"), "doc_id"))
+    chosen = found.select("doc_id", so_far.alias("chars")).where(F.col("chars") <= TRAINING_CHARS)
+    return stored(found.join(F.broadcast(chosen), "doc_id", "left_semi").select("text"))
 
 
 def perplexities(docs: DataFrame, trusted: DataFrame) -> DataFrame:
@@ -191,16 +210,15 @@ def quality_by_perplexity(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """Per row of ``docs``: doc_id, n_words, perplexity, threshold and kept.
 
     Trusted are documents with quality 1 that aren't marked toxic.  Two thirds of
-    them, up to 1,000, train the model; all of the last third set each language's
+    them, up to a bound, train the model; all of the last third set each language's
     threshold.  Languages without trusted documents, and null, take the threshold
     over all languages.  Texts without words are rejected.  Without any trusted
     document there is no threshold and every other text is kept.
     """
     trusted = labels.where("quality = 1 and coalesce(toxic, 0) = 0").select("doc_id").distinct()
     third = F.pmod(F.xxhash64("doc_id"), F.lit(3)) == 0
-    sample = trusted.where(~third).orderBy(F.xxhash64("doc_id"), "doc_id").limit(TRAINING_DOCS)
     texts = docs.select("doc_id", F.col("text").cast("string").alias("text"))
-    scored = stored(perplexities(docs, stored(texts.join(F.broadcast(sample), "doc_id", "left_semi").select("text"))))
+    scored = stored(perplexities(docs, training_texts(texts, trusted.where(~third))))
 
     median, high = (F.percentile_approx("perplexity", F.lit(q), F.lit(10_000)) for q in (0.5, QUANTILE))
     limit = (median + (high - median) * SLACK).alias("threshold")
