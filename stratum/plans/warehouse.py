@@ -196,9 +196,9 @@ class Warehouse:
     def _of_known_customers(self, table: str) -> DataFrame:
         return spread_join(self.staged(table), self.customers.select("customer_id"), "customer_id", KEYS[table], "left_semi")
 
-    def keyed(self, fact: DataFrame, place: int) -> DataFrame:
-        """``fact`` with the customers' surrogate keys as column number ``place``."""
-        keys = self.numbered_customers.select("customer_id", "customer_key")
+    def keyed(self, fact: DataFrame, place: int, customers: DataFrame | None = None) -> DataFrame:
+        """``fact`` with surrogate keys of the stored (or else of a new) customer dimension as column number ``place``."""
+        keys = (customers or self.numbered_customers).select("customer_id", "customer_key")
         return spread_join(fact, keys, "customer_id", fact.columns[0]).select(
             *fact.columns[:place], "customer_key", *fact.columns[place:])
 
