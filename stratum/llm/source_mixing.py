@@ -18,8 +18,8 @@ from pyspark.sql.window import Window
 
 PERIOD = 1024
 BLOCK_CHARS = 1 << 18
-#: Blocks numbered by one task; a larger source is spread over several lanes.
-LANE_BLOCKS = 64
+#: Blocks and documents that one task puts in order, about; a larger source is spread over several lanes.
+LANE_BLOCKS, LANE_DOCS = 64, 1 << 12
 
 
 def quotas(weights: dict[str, float], period: int = PERIOD) -> dict[str, int]:
@@ -69,14 +69,16 @@ def mixed(docs: DataFrame, weights: dict[str, float] | None = None, block_chars:
     names = [c for c in docs.columns if c not in ("block", "slot", "place")]
     rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in names]).alias("doc")).select(
         "doc", source.alias("source"), F.coalesce(F.length("doc.text"), F.lit(0)).cast("long").alias("chars"))
-    sizes = {r["source"]: r["chars"] for r in rows.groupBy("source").agg(F.sum("chars").alias("chars")).collect()}
+    held = rows.groupBy("source").agg(F.sum("chars").alias("chars"), F.count("*").alias("docs")).collect()
+    sizes = {r["source"]: r["chars"] for r in held}
+    lanes = {r["source"]: 1 + max(r["chars"] // (block_chars * LANE_BLOCKS), r["docs"] // LANE_DOCS) for r in held}
     found = {s: max(1, n) ** 0.5 for s, n in sizes.items()}
     scale = sum(weights.values()) / sum(found.values()) if weights and found else 1.0
     wanted = {s: (weights or {}).get(s, found[s] * scale) for s in sizes}
     slots = schedule(quotas(wanted)) if wanted else {}
     period = sum(map(len, slots.values()))
     plan = F.broadcast(spark.createDataFrame(
-        [(s, max(1, sizes[s] // (block_chars * LANE_BLOCKS)), at) for s, at in slots.items()],
+        [(s, lanes[s], at) for s, at in slots.items()],
         "source string, lanes long, slots array<int>"))
 
     lane = F.pmod(F.xxhash64("doc.doc_id", "doc.text"), "lanes")
