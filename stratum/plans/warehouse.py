@@ -198,7 +198,7 @@ class Warehouse:
 
     def keyed(self, fact: DataFrame, place: int, customers: DataFrame | None = None) -> DataFrame:
         """``fact`` with surrogate keys of the stored (or else of a new) customer dimension as column number ``place``."""
-        keys = (customers or self.numbered_customers).select("customer_id", "customer_key")
+        keys = (self.numbered_customers if customers is None else customers).select("customer_id", "customer_key")
         return spread_join(fact, keys, "customer_id", fact.columns[0]).select(
             *fact.columns[:place], "customer_key", *fact.columns[place:])
 
