@@ -1,12 +1,18 @@
-"""Quality classifier: perplexity under an n-gram model of trusted text.
+"""Quality classifier: perplexity under a model of trusted text, and likeness to toxic text.
 
 The model is an interpolated modified Kneser-Ney trigram model.  Its symbols are
 the words that trusted text uses often, and for all others their shape: letters,
 capitals, digits and each other character, with repeats collapsed.  So ordinary
 unseen words cost little, while odd spelling, tables and stray symbols cost much.
 
-The model is written as additive corrections: every n-gram has a value, and a
-text's log probability is the sum of the values of the n-grams that it holds.
+A second model of the same kind learns from toxic text, whose words are symbols too.
+A few insults hardly change a text's perplexity, so both models are compared word by
+word: toxicity is the log likelihood ratio of a text that takes a small share of its
+words from the toxic model to one that takes none.
+
+A model is written as additive corrections: every n-gram has a value, and a word's
+log probability is the sum of the values of the n-grams that end with it and of the
+back-off weights of the contexts before it.
 Counts, discounts and values are computed by Spark over all n-grams of the training
 sample.  ``TRAINING_CHARS`` bounds that sample and so the value table, which is
 split into shards by hash; each task joins the n-grams of its texts shard by shard,
@@ -16,6 +22,7 @@ so no text is shuffled.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -27,8 +34,12 @@ from stratum.llm.textarrays import Words, mix, slices, words_of
 
 #: Trusted documents that the model learns from and their characters, at most; the choice is by hash of doc_id.
 TRAINING_DOCS, TRAINING_CHARS = 2000, 8_000_000
-#: Words that are symbols of their own: the most frequent, if seen so often.
-OWN_SYMBOLS, OWN_SYMBOL = 20_000, 20
+#: Words that are symbols of their own: the most frequent, if seen so often in trusted or in toxic texts.
+OWN_SYMBOLS, OWN_SYMBOL, TOXIC_SYMBOL = 20_000, 20, 5
+#: Share of a toxic text's words that come from the toxic model.
+TOXIC_SHARE = 0.005
+#: The highest toxicity that can be the threshold.
+TOXICITIES = 200
 SHARD_BITS = 5
 #: The share of a language's trusted documents that lies within the threshold.
 QUANTILE = 0.99
@@ -96,10 +107,9 @@ def interpolated(rows: DataFrame, context: list[str], lower: str) -> tuple[DataF
 
 
 def fitted(trigrams: DataFrame) -> tuple[np.ndarray, np.ndarray, float]:
-    """Sorted n-gram keys, their values, and the log probability of an unseen symbol.
+    """Sorted n-gram keys, their values and back-off weights (as logs), and the log probability of an unseen symbol.
 
-    ``trigrams`` has columns u, v, w and n.  A symbol's value joins its probability
-    as a word with its back-off weight as a context, and so does a pair's.
+    ``trigrams`` has columns u, v, w and n.
     """
     pairs = stored(trigrams.groupBy("v", "w").agg(F.count("*").alias("n")))
     singles = stored(pairs.groupBy("w").agg(F.count("*").alias("n")))
@@ -111,53 +121,77 @@ def fitted(trigrams: DataFrame) -> tuple[np.ndarray, np.ndarray, float]:
     trigrams, after_two = interpolated(trigrams.join(pairs.select("v", "w", F.col("p").alias("p2")), ["v", "w"]), ["u", "v"], "p2")
 
     def valued(rows: DataFrame, symbols: str, value: Column) -> DataFrame:
-        return rows.select(F.array(*symbols).alias("ngram"), value.alias("value"))
+        return rows.select(F.array(*symbols).alias("ngram"), value.alias("value"), F.lit(0.0).alias("weight"))
+
+    def weighted(rows: DataFrame, symbols: str) -> DataFrame:
+        return rows.select(F.array(*symbols).alias("ngram"), F.lit(0.0).alias("value"), F.log("weight").alias("weight"))
 
     def keyed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ngrams, values = batch.column("ngram"), batch.column("value")
+            ngrams = batch.column("ngram")
             sizes = pa.compute.list_value_length(ngrams).to_numpy()
             for size in np.unique(sizes):
                 chosen = pa.array(sizes == size)
                 parts = ngrams.filter(chosen).flatten().to_numpy().view(np.uint64).reshape(-1, size).T
-                yield pa.RecordBatch.from_arrays([pa.array(ngram_keys(*parts).view(np.int64)), values.filter(chosen)],
-                                                 names=["key", "value"])
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(ngram_keys(*parts).view(np.int64)), *[batch.column(c).filter(chosen) for c in ("value", "weight")]],
+                    names=["key", "value", "weight"])
 
-    weight = F.log("weight")
-    table = (valued(singles, "w", F.log("p") - unseen).unionByName(valued(after_one, "v", weight))
+    table = (valued(singles, "w", F.log("p") - unseen).unionByName(weighted(after_one, "v"))
              .unionByName(valued(pairs, "vw", F.log(F.col("p") / F.col("weight") / F.col("p1"))))
-             .unionByName(valued(after_two, "uv", weight))
+             .unionByName(weighted(after_two, "uv"))
              .unionByName(valued(trigrams, "uvw", F.log(F.col("p") / F.col("weight") / F.col("p2"))))
-             .mapInArrow(keyed, "key long, value double").groupBy("key").agg(F.sum("value").alias("value")).toArrow())
+             .mapInArrow(keyed, "key long, value double, weight double").groupBy("key")
+             .agg(*[F.sum(c).cast("float").alias(c) for c in ("value", "weight")]).toArrow())
     keys = table.column("key").to_numpy().view(np.uint64)
     order = np.argsort(keys)
-    return keys[order], table.column("value").to_numpy()[order], unseen
+    return keys[order], np.stack([table.column(c).to_numpy()[order] for c in ("value", "weight")], 1), unseen
+
+
+def side_by_side(*models: tuple[np.ndarray, np.ndarray, float]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """One table of all models' n-grams, with two columns for each model, so that a text is looked up once."""
+    keys = reduce(np.union1d, [m[0] for m in models])
+    values = np.zeros((len(keys), 2 * len(models)), dtype=np.float32)
+    for k, (own, found, _) in enumerate(models):
+        values[np.searchsorted(keys, own), 2 * k:2 * k + 2] = found
+    return keys, values, np.array([m[2] for m in models])
 
 
 def joined(keys: np.ndarray, table: np.ndarray, values: np.ndarray) -> np.ndarray:
-    """Value of each key, 0 where the table lacks it, shard by shard."""
-    out = np.zeros(len(keys))
+    """Values of each key, 0 where the table lacks it, shard by shard."""
+    out = np.zeros((len(keys), values.shape[1]), dtype=values.dtype)
     shard = keys >> np.uint64(64 - SHARD_BITS)
     bounds = np.searchsorted(table, np.arange(2**SHARD_BITS, dtype=np.uint64) << np.uint64(64 - SHARD_BITS))
     for number, (a, b) in enumerate(zip(bounds, [*bounds[1:], len(table)])):
         at = np.flatnonzero(shard == number)
         if a < b and len(at):
             place = np.minimum(np.searchsorted(table[a:b], keys[at]), b - a - 1)
-            out[at] = np.where(table[a:b][place] == keys[at], values[a:b][place], 0)
+            found = table[a:b][place] == keys[at]
+            out[at[found]] = values[a:b][place[found]]
     return out
 
 
-def _trained(texts: DataFrame) -> tuple[np.ndarray, tuple[np.ndarray, np.ndarray, float]]:
-    """Own symbols and the fitted model of the training texts."""
+def log_probabilities(s: np.ndarray, models: tuple[np.ndarray, np.ndarray, np.ndarray]) -> np.ndarray:
+    """Log probability of each symbol from the third on, given the two before it; one row for each model."""
+    table, values, unseen = models
+    one, two, three = (joined(ngram_keys(*x), table, values) for x in ((s,), (s[:-1], s[1:]), (s[:-2], s[1:-1], s[2:])))
+    return (unseen + one[2:, ::2] + two[1:, ::2] + three[:, ::2] + one[1:-1, 1::2] + two[:-1, 1::2]).T
+
+
+def _frequent(texts: DataFrame, least: int) -> np.ndarray:
+    """Hashes of the most frequent words, in their order."""
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             found, n = np.unique(words_of(batch.column("text"), lower=False).hashes, return_counts=True)
             yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(n)], names=["word", "n"])
 
     frequent = (texts.mapInArrow(counted, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
-                .where(F.col("n") >= OWN_SYMBOL).orderBy(F.desc("n"), "word").limit(OWN_SYMBOLS))
-    own = np.sort(frequent.toPandas()["word"].to_numpy(dtype=np.int64).view(np.uint64))
+                .where(F.col("n") >= least).orderBy(F.desc("n"), "word").limit(OWN_SYMBOLS))
+    return np.sort(frequent.toPandas()["word"].to_numpy(dtype=np.int64).view(np.uint64))
 
+
+def _trained(texts: DataFrame, own: np.ndarray) -> tuple[np.ndarray, np.ndarray, float]:
+    """The fitted model of the training texts."""
     def grouped(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             s = symbols(words_of(batch.column("text"), lower=False), own).view(np.int64)
@@ -165,72 +199,93 @@ def _trained(texts: DataFrame) -> tuple[np.ndarray, tuple[np.ndarray, np.ndarray
             yield pa.RecordBatch.from_arrays([pa.array(x[whole]) for x in (s[:-2], s[1:-1], s[2:])], names=["u", "v", "w"])
 
     trigrams = stored(texts.mapInArrow(grouped, "u long, v long, w long").groupBy("u", "v", "w").agg(F.count("*").alias("n")))
-    return own, (np.zeros(0, np.uint64), np.zeros(0), 0.0) if trigrams.isEmpty() else fitted(trigrams)
+    return (np.zeros(0, np.uint64), np.zeros((0, 2), np.float32), 0.0) if trigrams.isEmpty() else fitted(trigrams)
 
 
-def training_texts(docs: DataFrame, trusted: DataFrame) -> DataFrame:
-    """A bounded sample of the trusted documents; single texts over a tenth of the bound are left out."""
-    some = trusted.orderBy(F.xxhash64("doc_id"), "doc_id").limit(TRAINING_DOCS)
+def training_texts(docs: DataFrame, chosen: DataFrame) -> DataFrame:
+    """A bounded sample of the ``chosen`` documents; single texts over a tenth of the bound are left out."""
+    some = chosen.orderBy(F.xxhash64("doc_id"), "doc_id").limit(TRAINING_DOCS)
     found = stored(docs.where(F.length("text") <= TRAINING_CHARS // 10).join(F.broadcast(some), "doc_id", "left_semi")
                    .groupBy("doc_id").agg(F.min("text").alias("text")))
     so_far = F.sum(F.length("text")).over(Window.orderBy(F.xxhash64("doc_id"), "doc_id"))
-    chosen = found.select("doc_id", so_far.alias("chars")).where(F.col("chars") <= TRAINING_CHARS)
-    return stored(found.join(F.broadcast(chosen), "doc_id", "left_semi").select("text"))
+    within = found.select("doc_id", so_far.alias("chars")).where(F.col("chars") <= TRAINING_CHARS)
+    return stored(found.join(F.broadcast(within), "doc_id", "left_semi").select("text"))
 
 
-def perplexities(docs: DataFrame, trusted: DataFrame) -> DataFrame:
-    """doc_id, lang, n_words and perplexity of every text under a model of the ``trusted`` texts."""
-    own, model = _trained(trusted)
-    held = docs.sparkSession.sparkContext.broadcast((own, *model))
+def likelihoods(docs: DataFrame, trusted: DataFrame, toxic: DataFrame) -> DataFrame:
+    """doc_id, lang, n_words, perplexity and toxicity of every text under models of the ``trusted`` and ``toxic`` texts."""
+    own = np.union1d(_frequent(trusted, OWN_SYMBOL), _frequent(toxic, TOXIC_SYMBOL))
+    held = docs.sparkSession.sparkContext.broadcast((own, side_by_side(_trained(trusted, own), _trained(toxic, own))))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own, table, values, unseen = held.value
+        own, models = held.value
         for batch in slices(batches):
             words = words_of(batch.column("text"), lower=False)
             s = symbols(words, own)
             n = np.diff(words.rows)
-            ends = np.cumsum(n + 3)
-            total = joined(ngram_keys(s), table, values)
-            total[1:] += joined(ngram_keys(s[:-1], s[1:]), table, values)
-            total[2:] += joined(ngram_keys(s[:-2], s[1:-1], s[2:]), table, values)
-            first = ends - n - 3
-            total[first] = 0
-            total[first + 1] -= joined(ngram_keys(s[first + 1]), table, values)
-            sums = np.add.reduceat(total, first) + unseen * (n + 1)
+            first = np.cumsum(n + 3) - n - 3
+
+            def summed(each: np.ndarray) -> np.ndarray:
+                each = np.r_[0.0, 0.0, each]
+                each[first], each[first + 1] = 0, 0
+                return np.add.reduceat(each, first)
+
+            logs, toxic_logs = log_probabilities(s, models)
+            ratio = np.exp(np.minimum(toxic_logs - logs, 50))
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), batch.column("lang"), pa.array(n.astype(np.int64)),
-                 pa.array(np.exp(np.minimum(-sums / (n + 1), 50)))], names=["doc_id", "lang", "n_words", "perplexity"])
+                 pa.array(np.exp(np.minimum(-summed(logs) / (n + 1), 50))),
+                 pa.array(summed(np.log1p(TOXIC_SHARE * (ratio - 1))))],
+                names=["doc_id", "lang", "n_words", "perplexity", "toxicity"])
 
     texts = docs.select("doc_id", F.col("lang").cast("string").alias("lang"), F.col("text").cast("string").alias("text"))
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return texts.mapInArrow(score, f"doc_id {kind}, lang string, n_words long, perplexity double")
+    return texts.mapInArrow(score, f"doc_id {kind}, lang string, n_words long, perplexity double, toxicity double")
+
+
+def toxicity_threshold(judged: DataFrame) -> int | None:
+    """The toxicity from which on rejecting makes the fewest errors on ``judged`` (toxicity, toxic); null if none helps."""
+    level = F.least(F.floor("toxicity"), F.lit(TOXICITIES)).cast("int")
+    rows = (judged.where("toxicity >= 1").groupBy(level.alias("level"))
+            .agg(F.sum(F.when(F.col("toxic"), 1).otherwise(-1)).alias("gain")).orderBy(F.desc("level")).collect())
+    gains = np.cumsum([r["gain"] for r in rows])
+    return rows[int(gains.argmax())]["level"] if len(rows) and gains.max() > 0 else None
 
 
 def quality_by_perplexity(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """Per row of ``docs``: doc_id, n_words, perplexity, threshold and kept.
+    """Per row of ``docs``: doc_id, n_words, perplexity, threshold, toxicity, toxicity_threshold and kept.
 
     Trusted are documents with quality 1 that aren't marked toxic.  Two thirds of
     them, up to a bound, train the model; all of the last third set each language's
     threshold.  Languages without trusted documents, and null, take the threshold
     over all languages.  Texts without words are rejected.  Without any trusted
     document there is no threshold and every other text is kept.
+
+    Documents marked toxic are split alike: two thirds train the toxic model, and the
+    last thirds of both kinds set the toxicity from which on texts are rejected.
     """
     trusted = labels.where("quality = 1 and coalesce(toxic, 0) = 0").select("doc_id").distinct()
+    toxic = labels.where("toxic = 1").select("doc_id").distinct()
     third = F.pmod(F.xxhash64("doc_id"), F.lit(3)) == 0
     texts = docs.select("doc_id", F.col("text").cast("string").alias("text"))
-    scored = stored(perplexities(docs, training_texts(texts, trusted.where(~third))))
+    scored = stored(likelihoods(docs, training_texts(texts, trusted.where(~third)), training_texts(texts, toxic.where(~third))))
 
     median, high = (F.percentile_approx("perplexity", F.lit(q), F.lit(10_000)) for q in (0.5, QUANTILE))
     limit = (median + (high - median) * SLACK).alias("threshold")
     judged = scored.where("n_words > 0").join(trusted.where(third), "doc_id", "left_semi")
     by_lang = F.broadcast(judged.where("lang is not null").groupBy("lang").agg(limit))
     overall = judged.agg(limit).first()["threshold"]
+    marked = trusted.withColumn("toxic", F.lit(False)).unionByName(toxic.withColumn("toxic", F.lit(True)))
+    highest = F.lit(toxicity_threshold(scored.join(marked.where(third), "doc_id"))).cast("double")
+    usual = F.coalesce(F.col("perplexity") <= F.col("threshold"), F.lit(True))
     return (scored.join(by_lang, "lang", "left")
-            .select("doc_id", "n_words", "perplexity", F.coalesce("threshold", F.lit(overall).cast("double")).alias("threshold"))
-            .withColumn("kept", (F.col("n_words") > 0) & F.coalesce(F.col("perplexity") <= F.col("threshold"), F.lit(True))))
+            .select("doc_id", "n_words", "perplexity", F.coalesce("threshold", F.lit(overall).cast("double")).alias("threshold"),
+                    "toxicity", highest.alias("toxicity_threshold"))
+            .withColumn("kept", (F.col("n_words") > 0) & usual & F.coalesce(
+                F.col("toxicity") < F.col("toxicity_threshold"), F.lit(True))))
 
 
 def document_quality_by_perplexity(spark: SparkSession, root: str) -> DataFrame:
-    """Perplexity verdicts on all documents."""
+    """Perplexity and toxicity verdicts on all documents."""
     return quality_by_perplexity(spark.read.parquet(f"{root}/documents.parquet"),
                                  spark.read.parquet(f"{root}/labels.parquet"))

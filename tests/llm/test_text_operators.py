@@ -150,6 +150,21 @@ def test_learned_rules_and_perplexity_separate_held_out_texts(spark):
         assert method(docs.limit(0), labels).count() == 0
 
 
+def test_texts_with_a_few_toxic_words_are_rejected(spark):
+    """Texts and toxic words are made up; ordinary words are spelled alike, so only the toxic labels tell them apart."""
+    rng = random.Random(4)
+    plain = ["".join(rng.choice("aeiklmnorst") for _ in range(5)) for _ in range(300)]
+
+    def text(toxic):
+        return " ".join(rng.choice(["grumf", "snolk"] if toxic and k % 40 == 7 else plain) for k in range(160))
+
+    rows = [(i, text(i % 4 == 0)) for i in range(800)]
+    labels = spark.createDataFrame([(i, 1, int(i % 4 == 0)) for i in range(600)], "doc_id long, quality int, toxic int")
+    got = {r.doc_id: r.kept for r in quality_by_perplexity(documents(spark, rows), labels).collect()}
+    assert sum(got[i] for i in range(600, 800, 4)) <= 3
+    assert sum(not got[i] for i in range(600, 800) if i % 4) <= 3
+
+
 def test_attention_gradients_and_window_targets():
     rng = np.random.default_rng(0)
     rows = np.array([0, 3, 100, 102])
