@@ -5,8 +5,9 @@ stored as a table of edges (level, node, label, child).  A state is a word, the
 position reached in it, a node, and whether its one edit is spent.  At each level all
 unspent states are joined with the edges of their node, where a label that differs
 from the word's own letters spends the edit; spent states must find an edge with
-exactly their next letters.  Spent states that end together with a word of the trie
-are neighbours.
+exactly their next letters.  Edges know by 64 bits which two letters can follow, so most
+dead ends are never stored.  Spent states that end together with a word of the trie are
+neighbours.
 
 An edit leaves one half of a word untouched, so every word starts at the node of its
 first half, where few labels branch off: in one trie for edits towards the end, in the
@@ -43,9 +44,11 @@ def words_with_dropped_letters(docs: DataFrame) -> DataFrame:
     the same in every run.  Only A-Z are lower-cased.
     """
     run = F.explode(F.regexp_extract_all("text", F.lit(f"[{LETTERS}]{{{SHORTEST},}}"), F.lit(0)))
-    lowered = docs.select("doc_id", run.alias("run")).select("doc_id", F.translate("run", UPPER, LOWER).alias("word"))
+    plain = F.octet_length("run") == F.length("run")
+    lowered = docs.select("doc_id", run.alias("run")).select(
+        "doc_id", F.when(plain, F.lower("run")).otherwise(F.translate("run", UPPER, LOWER)).alias("word"))
     key = F.concat(F.coalesce(F.col("doc_id").cast("string"), F.lit("")), F.lit(":"), F.col("word"))
-    drawn = lowered.select("word", F.crc32(F.encode(key, "utf-8")).alias("h"))
+    drawn = lowered.select("word", F.crc32(key.cast("binary")).alias("h"))
     at = (F.col("h") % F.length("word")).cast("int")
     shorter = F.concat(F.substr("word", F.lit(1), at), F.substr("word", at + 2))
     return drawn.select(F.when(F.col("h") % DROPPED == 0, shorter).otherwise(F.col("word")).alias("word"))
@@ -86,32 +89,51 @@ def _paths(words: DataFrame, levels: list[tuple[int, int]]) -> DataFrame:
             .withColumn("open", F.col("at") + width > half))
 
 
+def _following(spelt: Column, at: Column) -> Column:
+    """One of 64 bits for the two letters after a position."""
+    bit = F.pmod(F.xxhash64(F.substr(spelt, at + 1, F.lit(2))), F.lit(64)).cast("int")
+    return F.call_function("shiftleft", F.lit(1).cast("long"), bit)
+
+
+def _one_edit(label: Column, own: Column, width: int) -> tuple[Column, Column]:
+    """Whether a label that differs from the word's ``own`` letters does so by one replaced or by one inserted letter."""
+    if width == 1:
+        return label > own, F.lit(True)
+    size = F.length(label)
+    return ((size == F.length(own)) & (label > own) & (F.levenshtein(label, own, 1) == 1),
+            F.levenshtein(label, F.substr(own, F.lit(1), size - 1), 1) == 1)
+
+
 def neighbours(words: DataFrame, longest: int) -> DataFrame:
     """(word, near) for all pairs of different words that differ by one inserted, deleted or replaced character.
 
     ``words`` has a distinct column ``word`` of at least ``SHORTEST`` characters, none over ``longest``.
     """
     levels = _levels(longest)
-    paths = stored(_paths(words, levels).repartition("level", "node").sortWithinPartitions("level"))
+    paths = stored(_paths(words, levels).sortWithinPartitions("level"))
     spent, ended = None, []
+    spelt, at = F.col("spelt"), F.col("at")
     for level, (_, width) in enumerate(levels):
-        here = paths.where(F.col("level") == level)
-        edges = here.groupBy("node", "label", "child").agg(
-            F.max(F.when(F.col("label").endswith(END), F.col("spelt"))).alias("found"))
-        free = here.where("open").select("backwards", "spelt", "at", "node", F.col("label").alias("own"))
-        met = free.join(edges, "node").where("label <> own")
+        here = paths.where(F.col("level") == level).repartition("node")
+        found = F.when(F.col("label").endswith(END), spelt).alias("found")
+        edges = here.groupBy("node", "label", "child", found).agg(
+            F.bit_or(_following(spelt, at + width)).alias("following"))
+        goes_on = F.when(F.col("found").isNull(), F.col("following").bitwiseAND(_following(spelt, at)) != 0).otherwise(
+            at == F.length(spelt))
+        free = here.where("open").select("backwards", "spelt", F.col("at").alias("from"), "node", F.col("label").alias("own"))
+        replaced, inserted = _one_edit(F.col("label"), F.col("own"), width)
         size = F.length("label")
-        replaced = (size == F.length("own")) & (F.col("label") > F.col("own")) & (F.levenshtein("label", "own", 1) == 1)
-        inserted = F.levenshtein("label", F.substr("own", F.lit(1), size - 1), 1) == 1
-        grown = met.select("backwards", "spelt", F.col("child").alias("node"), "found", F.explode(F.filter(F.array(
-            F.when(replaced, F.col("at") + size), F.when(inserted, F.col("at") + size - 1)), lambda x: x.isNotNull())).alias("at"))
+        states = (free.join(edges, "node").where("label <> own")
+                  .select("backwards", "spelt", F.col("child").alias("node"), "found", "following", F.explode(F.array(
+                      F.when(replaced, F.col("from") + size), F.when(inserted, F.col("from") + size - 1))).alias("at"))
+                  .where(at.isNotNull() & goes_on))
         if spent is not None:
-            own = F.substr("spelt", F.col("at") + 1, F.lit(width))
-            ahead = spent.select("backwards", "spelt", F.xxhash64("node", own).alias("node"),
-                                 (F.col("at") + F.length(own)).alias("at"))
-            grown = grown.unionByName(ahead.join(edges.select(F.col("child").alias("node"), "found"), "node"))
-        states = stored(grown)
-        ended.append(states.where(F.col("found").isNotNull() & (F.col("at") == F.length("spelt"))))
+            own = F.substr(spelt, at + 1, F.lit(width))
+            ahead = spent.select("backwards", "spelt", F.xxhash64("node", own).alias("node"), (at + F.length(own)).alias("at"))
+            states = states.unionByName(
+                ahead.join(edges.select(F.col("child").alias("node"), "found", "following"), "node").where(goes_on))
+        states = stored(states.drop("following"))
+        ended.append(states.where("found is not null"))
         spent = states.where("found is null").drop("found")
 
     def word(spelt: str) -> Column:
@@ -135,14 +157,15 @@ def spelling_variants(words: DataFrame) -> DataFrame:
     counts = stored(words.where(F.length("word") >= SHORTEST).groupBy("word").agg(F.count("*").alias("n"))
                     .where(F.col("n") >= LEAST_COUNT))
     longest, highest = counts.agg(F.max(F.length("word")), F.max("n")).first()
-    near = neighbours(counts.select("word"), longest or SHORTEST)
-    best = (near.join(counts.select(F.col("word").alias("near"), "n"), "near").groupBy("word")
-            .agg(F.count("*").alias("n_near"), F.min(F.struct((-F.col("n")).alias("less"), "near")).alias("top")))
-    joined = counts.join(best, "word", "left").withColumn("form_n", -F.col("top.less"))
+    near = stored(neighbours(counts.select("word"), longest or SHORTEST)
+                  .join(counts.select(F.col("word").alias("near"), F.col("n").alias("form_n")), "near"))
+    most = near.groupBy("word").agg(F.count("*").alias("n_near"), F.max("form_n").alias("form_n"))
     takes = F.col("form_n") >= DOMINANCE * F.col("n")
-    grouped = stored(joined.select("word", F.when(takes, F.col("top.near")).alias("form"), "n",
-                                   F.coalesce("n_near", F.lit(0)).cast("long").alias("n_near"),
-                                   F.when(takes, F.col("form_n")).alias("form_n")))
+    joined = stored(counts.join(most, "word", "left").select(
+        "word", "n", F.coalesce("n_near", F.lit(0)).alias("n_near"), F.when(takes, F.col("form_n")).alias("form_n")))
+    forms = (near.join(joined.where("form_n is not null").select("word", "form_n"), ["word", "form_n"])
+             .groupBy("word").agg(F.min("near").alias("form")))
+    grouped = stored(joined.join(forms, "word", "left"))
     roots = grouped.where("form is not null").select("word", F.col("form").alias("root"))
     longest_chain = max(1.0, math.log(highest or 1, DOMINANCE))
     for _ in range(math.ceil(math.log2(longest_chain)) + 1):
