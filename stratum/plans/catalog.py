@@ -121,4 +121,8 @@ VIEWS = {
     "view_value_profile": profiles.view_value_profile,
     "churn_feature_importance": churn.churn_feature_importance,
     "revenue_forecast_metrics": models.revenue_forecast_metrics,
+    "renewal_risk_metrics": models.renewal_risk_metrics,
+    "customer_feature_history": features.customer_feature_history,
+    "fx_rate_audit": external.fx_rate_audit,
+    "revenue_subtotals": revenue.revenue_subtotals,
 }

@@ -69,7 +69,7 @@ CORR_COLUMNS = ["temperature_compute_corr", "temperature_cost_corr", "temperatur
 
 
 def weather_correlation_long(spark: SparkSession, root: str) -> DataFrame:
-    """Weather correlations in long form with direction and strength labels."""
+    """Weather correlations in long form with direction and strength labels, strongest first."""
     w = weather_cloud_correlation(spark, root).select("datacenter_code", *CORR_COLUMNS)
     long = w.unpivot(["datacenter_code"], CORR_COLUMNS, "metric", "correlation")
     r = F.col("correlation")
@@ -79,7 +79,8 @@ def weather_correlation_long(spark: SparkSession, root: str) -> DataFrame:
     strength = (F.when(r.isNull(), "Unavailable").when(a < 0.10, "Very weak").when(a < 0.30, "Weak")
                 .when(a < 0.50, "Moderate").when(a < 0.70, "Strong").otherwise("Very strong"))
     return long.select("datacenter_code", "metric", "correlation", a.alias("abs_correlation"),
-                       direction.alias("direction"), strength.alias("strength"))
+                       direction.alias("direction"), strength.alias("strength")).orderBy(
+        F.col("abs_correlation").desc_nulls_last(), "datacenter_code", "metric")
 
 
 def _pick(df: DataFrame, label: str, value: str, largest: bool = True) -> DataFrame:
@@ -185,7 +186,7 @@ def risk_band_summary(spark: SparkSession, root: str) -> DataFrame:
     return g.select("revenue_risk_band", F.col("customers").cast("long"),
                     F.col("at_risk").alias("revenue_at_risk_usd"),
                     F.round(F.when(total != 0, F.col("at_risk") / total * 100).otherwise(F.lit(0.0)), 2)
-                    .alias("share_pct"))
+                    .alias("share_pct")).orderBy(F.desc("revenue_at_risk_usd"), "revenue_risk_band")
 
 
 def segment_summary(spark: SparkSession, root: str) -> DataFrame:

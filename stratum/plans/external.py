@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stratum.functions.columns import band, dbl, ratio, rnd
+from stratum.operators.timeline import as_of_join
 from stratum.plans.context import warehouse
 from stratum.sources import payloads as P
 
@@ -133,6 +134,20 @@ def fx_exposure(spark: SparkSession, root: str) -> DataFrame:
         F.rank().over(Window.orderBy(F.col("score").desc())).cast("int").alias("fx_risk_rank"))
 
 
+def fx_rate_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Each transaction's exchange rate against the latest market rate on or before its date, and the revenue between them."""
+    rates = fx_fact(spark, root).select(
+        "currency_code", F.col("rate_date").alias("market_rate_date"), F.col("rate_to_usd").alias("market_rate_to_usd"))
+    sold = warehouse(spark, root).fact_revenue.select(
+        "transaction_id", "transaction_date", "currency_code", "fx_rate_to_usd", "net_revenue_local")
+    used, market = dbl("fx_rate_to_usd"), dbl("market_rate_to_usd")
+    return as_of_join(sold, rates, "currency_code", "transaction_date", "market_rate_date", "transaction_id").select(
+        "transaction_id", "transaction_date", "currency_code", "fx_rate_to_usd", "market_rate_date", "market_rate_to_usd",
+        F.datediff("transaction_date", "market_rate_date").alias("rate_age_days"),
+        F.when(market != 0, (used - market) / market * 100).alias("deviation_pct"),
+        (dbl("net_revenue_local") * dbl(F.col("fx_rate_to_usd") - F.col("market_rate_to_usd"))).alias("revenue_effect_usd"))
+
+
 def macroeconomic_revenue(spark: SparkSession, root: str) -> DataFrame:
     """Per active country: latest economic indicators next to customers and revenue."""
     wh = warehouse(spark, root)

@@ -25,6 +25,7 @@ from stratum.plans.context import warehouse
 from stratum.plans.warehouse import LANDING_ORDER, passes_staging
 from stratum.sources.files import exists, read_text, write_text
 from stratum.sources.landed import BUSINESS, KEYS, LANDED_TABLES
+from stratum.sources.merging import merge_into
 
 FLAG_COLUMNS = {"accounts": "is_ai_customer", "subscriptions": "auto_renew"}
 ERROR_TEXT_LIMIT = 2000
@@ -214,6 +215,14 @@ def _publish(spark: SparkSession, folder: str, version: str) -> None:
     write_text(spark, f"{folder}/_CURRENT", version)
 
 
+def publish_version(df: DataFrame, folder: str, *partition_by: str) -> str:
+    """Write a frame as a new version of a stored table and switch to it; older versions stay readable."""
+    version = f"v-{uuid.uuid4().hex}"
+    df.write.partitionBy(*partition_by).parquet(f"{folder}/{version}")
+    _publish(df.sparkSession, folder, version)
+    return version
+
+
 def read_current(spark: SparkSession, folder: str) -> DataFrame | None:
     """The current version of a stored table, or None before the first."""
     version = read_text(spark, f"{folder}/_CURRENT")
@@ -310,8 +319,8 @@ def write_facts(spark: SparkSession, root: str, out_dir: str) -> dict:
 MONEY = ["net_revenue_usd", "estimated_cost_usd", "gross_profit_usd"]
 
 
-def merge_revenue_corrections(spark: SparkSession, root: str) -> DataFrame:
-    """Upsert of every participating revenue row in landing order; only the money columns change."""
+def merged_revenue(spark: SparkSession, root: str) -> DataFrame:
+    """All columns of every transaction after its corrections in landing order; only the money columns change."""
     wh = warehouse(spark, root)
     rows = wh.landed("revenue_txns").dropDuplicates(["src_file", "src_line"]).where(passes_staging("revenue_txns"))
     rows = (spread_join(rows, wh.customers.select("customer_id"), "customer_id", "transaction_id", "left_semi")
@@ -319,16 +328,20 @@ def merge_revenue_corrections(spark: SparkSession, root: str) -> DataFrame:
             .join(wh.small(wh.regions.select("region_code"), "regions"), "region_code", "left_semi")
             .join(wh.small(wh.currencies, "currencies"), "currency_code", "left_semi"))
     order = F.struct(*[F.col(c) for c in LANDING_ORDER])
+    columns = business_columns("revenue_txns")
     g = rows.groupBy("transaction_id").agg(
-        F.min_by(F.struct("transaction_date", "customer_id", "product_code"), order).alias("first"),
-        F.max_by(F.struct(*MONEY), order).alias("last"),
-        F.count(F.lit(1)).alias("versions"))
-    return g.select("transaction_id", "first.transaction_date", "first.customer_id", "first.product_code",
-                    *[F.col("last." + c).alias(c) for c in MONEY], F.col("versions").cast("long"))
+        F.min_by(F.struct(*[c for c in columns[1:] if c not in MONEY]), order).alias("first"),
+        F.max_by(F.struct(*MONEY), order).alias("last"), F.count(F.lit(1)).alias("versions"))
+    return g.select("transaction_id", *[F.col(f"{'last' if c in MONEY else 'first'}.{c}") for c in columns[1:]], "versions")
+
+
+def merge_revenue_corrections(spark: SparkSession, root: str) -> DataFrame:
+    """Transactions with the money columns of their last valid record."""
+    return merged_revenue(spark, root).select("transaction_id", "transaction_date", "customer_id", "product_code", *MONEY, "versions")
 
 
 def write_merged_revenue(spark: SparkSession, root: str, fact_dir: str) -> dict:
-    """Write the merged revenue fact as a new version and switch to it.
+    """Merge all corrected transactions into the stored revenue fact; a repeated run changes nothing.
 
     Two different rows for one transaction inside one file are an error.
     """
@@ -338,11 +351,7 @@ def write_merged_revenue(spark: SparkSession, root: str, fact_dir: str) -> dict:
              .where(F.col("n") > 1).count())
     if clash:
         raise RuntimeError(f"{clash} transactions have two different rows inside one file")
-    merged = merge_revenue_corrections(spark, root)
-    version = f"v-{uuid.uuid4().hex}"
-    merged.write.parquet(os.path.join(fact_dir, version))
-    _publish(spark, fact_dir, version)
-    return {"version": version, "rows": spark.read.parquet(os.path.join(fact_dir, version)).count()}
+    return merge_into(spark, fact_dir, merged_revenue(spark, root), ["transaction_id"])
 
 
 def rebuild_gates(spark: SparkSession, root: str) -> DataFrame:
@@ -377,7 +386,11 @@ def publish_cloud_fact(spark: SparkSession, root: str, fact_dir: str) -> dict:
     recheck = written.count() == gates["fact_rows"] == written.select("usage_id").distinct().count()
     published = bool(gates["published"]) and recheck
     if published:
+        previous = read_text(spark, f"{fact_dir}/_CURRENT")
         _publish(spark, fact_dir, version)
+        if read_current(spark, fact_dir).count() != gates["fact_rows"]:
+            write_text(spark, f"{fact_dir}/_CURRENT", previous or "")
+            raise RuntimeError(f"{fact_dir}: rows are missing after the switch; the previous version is current again")
     write_text(spark, f"{fact_dir}/{version}.gates.json",
                json.dumps({**gates, "published": published, "recheck": recheck}))
     return {**gates, "published": published, "version": version if published else None}

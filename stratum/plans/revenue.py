@@ -211,3 +211,29 @@ def approx_monthly_active_customers(spark: SparkSession, root: str) -> DataFrame
             .agg(rnd(F.sum("net_revenue_usd")).alias("net_revenue_usd"),
                  F.approx_count_distinct("customer_id", 0.01).cast("long").alias("approx_active_customers"),
                  F.approx_count_distinct("product_code", 0.01).cast("long").alias("approx_active_products")))
+
+
+def revenue_subtotals(spark: SparkSession, root: str) -> DataFrame:
+    """Revenue with all subtotals by quarter, geography and product; columns that a level leaves out read 'All'.
+
+    Rows are first summed per customer and finest combination.  One grouping over all levels keeps the
+    customer in its key, so that counting its rows counts each customer once a level.
+    """
+    wh = warehouse(spark, root)
+    quarter = F.concat(F.year("transaction_date"), F.lit("-Q"), F.quarter("transaction_date")).alias("quarter")
+    finest = (wh.fact_revenue.groupBy(quarter, "region_code", "product_code", "customer_id")
+              .agg(F.sum("net_revenue_usd").alias("net"), F.sum("gross_profit_usd").alias("profit"), F.count("*").alias("rows"))
+              .join(wh.small(wh.regions.select("region_code", "geography_group"), "regions"), "region_code")
+              .join(wh.small(wh.products.select("product_code", "product_family"), "products"), "product_code"))
+    places = (["geography_group", "region_code"], ["geography_group"], [])
+    goods = (["product_family", "product_code"], ["product_family"], [])
+    keys = ["quarter", "geography_group", "region_code", "product_family", "product_code"]
+    levels = [[*when, *where, *what, "customer_id"] for when in (["quarter"], []) for where in places for what in goods]
+    named = [F.when(F.grouping(k) == 1, "All").otherwise(F.col(k)).alias(f"{k}_or_all") for k in keys]
+    each = finest.groupingSets([[F.col(c) for c in level] for level in levels], *keys, "customer_id").agg(
+        *named, F.sum("net").alias("net"), F.sum("profit").alias("profit"), F.sum("rows").alias("rows"))
+    none = F.lit(0).cast("decimal(28,2)")
+    return each.groupBy(*[F.col(f"{k}_or_all").alias(k) for k in keys]).agg(
+        F.coalesce(F.sum("net"), none).cast("decimal(28,2)").alias("net_revenue_usd"),
+        F.coalesce(F.sum("profit"), none).cast("decimal(28,2)").alias("gross_profit_usd"),
+        F.sum("rows").alias("transactions"), F.count("*").alias("customers"))
