@@ -88,43 +88,53 @@ def ngram_keys(*parts: np.ndarray) -> np.ndarray:
     return key
 
 
+def by_model(values: dict[int, float]) -> Column:
+    """The value that belongs to a row's model."""
+    return F.coalesce(*[F.when(F.col("model") == m, F.lit(v)) for m, v in values.items()])
+
+
 def discounted(rows: DataFrame) -> Column:
-    """What each row's count ``n`` gives up: one amount each for counts of 1, 2 and at least 3."""
-    found = rows.agg(*[F.count_if(F.col("n") == k) for k in range(1, 5)]).first()
-    n = [max(1, x) for x in found]
-    y = n[0] / (n[0] + 2 * n[1])
-    less = [min(k, max(0.05, k - (k + 1) * y * n[k] / n[k - 1])) for k in (1, 2, 3)]
-    return F.when(F.col("n") == 1, less[0]).when(F.col("n") == 2, less[1]).otherwise(less[2])
+    """What each row's count ``n`` gives up: for each model one amount each for counts of 1, 2 and at least 3."""
+    less: list[dict[int, float]] = [{}, {}, {}]
+    for found in rows.groupBy("model").agg(*[F.count_if(F.col("n") == k) for k in range(1, 5)]).collect():
+        n = [max(1, x) for x in found[1:]]
+        y = n[0] / (n[0] + 2 * n[1])
+        for k in (1, 2, 3):
+            less[k - 1][found["model"]] = min(k, max(0.05, k - (k + 1) * y * n[k] / n[k - 1]))
+    return F.when(F.col("n") == 1, by_model(less[0])).when(F.col("n") == 2, by_model(less[1])).otherwise(by_model(less[2]))
 
 
 def interpolated(rows: DataFrame, context: list[str], lower: str) -> tuple[DataFrame, DataFrame]:
     """``rows`` with their probability ``p`` after the context, and the back-off ``weight`` of each context."""
     rows = rows.withColumn("less", discounted(rows))
-    contexts = rows.groupBy(*context).agg(F.sum("n").alias("total"), (F.sum("less") / F.sum("n")).alias("weight"))
-    return (rows.join(contexts, context)
+    contexts = rows.groupBy("model", *context).agg(F.sum("n").alias("total"), (F.sum("less") / F.sum("n")).alias("weight"))
+    return (rows.join(contexts, ["model", *context])
             .withColumn("p", (F.col("n") - F.col("less")) / F.col("total") + F.col("weight") * F.col(lower))
             .drop("less", "total")), contexts.drop("total")
 
 
-def fitted(trigrams: DataFrame) -> tuple[np.ndarray, np.ndarray, float]:
-    """Sorted n-gram keys, their values and back-off weights (as logs), and the log probability of an unseen symbol.
+def fitted(trigrams: DataFrame, models: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Sorted n-gram keys, their values and back-off weights for each model, and each model's log probability of an unseen symbol.
 
-    ``trigrams`` has columns u, v, w and n.
+    ``trigrams`` has columns model, u, v, w and n; all models are fitted at once.
     """
-    pairs = stored(trigrams.groupBy("v", "w").agg(F.count("*").alias("n")))
-    singles = stored(pairs.groupBy("w").agg(F.count("*").alias("n")))
-    uniform = 1 / (singles.count() + 1)
-    singles, rest = interpolated(singles.withColumn("all", F.lit(0)).withColumn("p0", F.lit(uniform)), ["all"], "p0")
-    unseen = float(np.log(max(1e-12, rest.first()["weight"] * uniform)))
-    pairs, after_one = interpolated(pairs.join(singles.select("w", F.col("p").alias("p1")), "w"), ["v"], "p1")
+    pairs = stored(trigrams.groupBy("model", "v", "w").agg(F.count("*").alias("n")))
+    singles = stored(pairs.groupBy("model", "w").agg(F.count("*").alias("n")))
+    uniform = {r["model"]: 1 / (r["count"] + 1) for r in singles.groupBy("model").count().collect()}
+    if not uniform:
+        return np.zeros(0, np.uint64), np.zeros((0, 2 * models), np.float32), np.zeros(models)
+    singles, rest = interpolated(singles.withColumn("p0", by_model(uniform)), [], "p0")
+    unseen = {r["model"]: float(np.log(max(1e-12, r["weight"] * uniform[r["model"]]))) for r in rest.collect()}
+    pairs, after_one = interpolated(pairs.join(singles.select("model", "w", F.col("p").alias("p1")), ["model", "w"]), ["v"], "p1")
     pairs = stored(pairs)
-    trigrams, after_two = interpolated(trigrams.join(pairs.select("v", "w", F.col("p").alias("p2")), ["v", "w"]), ["u", "v"], "p2")
+    trigrams, after_two = interpolated(
+        trigrams.join(pairs.select("model", "v", "w", F.col("p").alias("p2")), ["model", "v", "w"]), ["u", "v"], "p2")
 
     def valued(rows: DataFrame, symbols: str, value: Column) -> DataFrame:
-        return rows.select(F.array(*symbols).alias("ngram"), value.alias("value"), F.lit(0.0).alias("weight"))
+        return rows.select("model", F.array(*symbols).alias("ngram"), value.alias("value"), F.lit(0.0).alias("weight"))
 
     def weighted(rows: DataFrame, symbols: str) -> DataFrame:
-        return rows.select(F.array(*symbols).alias("ngram"), F.lit(0.0).alias("value"), F.log("weight").alias("weight"))
+        return rows.select("model", F.array(*symbols).alias("ngram"), F.lit(0.0).alias("value"), F.log("weight").alias("weight"))
 
     def keyed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -134,27 +144,22 @@ def fitted(trigrams: DataFrame) -> tuple[np.ndarray, np.ndarray, float]:
                 chosen = pa.array(sizes == size)
                 parts = ngrams.filter(chosen).flatten().to_numpy().view(np.uint64).reshape(-1, size).T
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(ngram_keys(*parts).view(np.int64)), *[batch.column(c).filter(chosen) for c in ("value", "weight")]],
-                    names=["key", "value", "weight"])
+                    [pa.array(ngram_keys(*parts).view(np.int64)), *[batch.column(c).filter(chosen) for c in ("model", "value", "weight")]],
+                    names=["key", "model", "value", "weight"])
 
-    table = (valued(singles, "w", F.log("p") - unseen).unionByName(weighted(after_one, "v"))
+    columns = [F.sum(F.when(F.col("model") == m, F.col(c))).cast("float").alias(f"{c}{m}") for m in range(models) for c in ("value", "weight")]
+    table = (valued(singles, "w", F.log("p") - by_model(unseen)).unionByName(weighted(after_one, "v"))
              .unionByName(valued(pairs, "vw", F.log(F.col("p") / F.col("weight") / F.col("p1"))))
              .unionByName(weighted(after_two, "uv"))
              .unionByName(valued(trigrams, "uvw", F.log(F.col("p") / F.col("weight") / F.col("p2"))))
-             .mapInArrow(keyed, "key long, value double, weight double").groupBy("key")
-             .agg(*[F.sum(c).cast("float").alias(c) for c in ("value", "weight")]).toArrow())
+             .mapInArrow(keyed, "key long, model int, value double, weight double").groupBy("key").agg(*columns)
+             .fillna(0.0).toArrow())
     keys = table.column("key").to_numpy().view(np.uint64)
     order = np.argsort(keys)
-    return keys[order], np.stack([table.column(c).to_numpy()[order] for c in ("value", "weight")], 1), unseen
-
-
-def side_by_side(*models: tuple[np.ndarray, np.ndarray, float]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """One table of all models' n-grams, with two columns for each model, so that a text is looked up once."""
-    keys = reduce(np.union1d, [m[0] for m in models])
-    values = np.zeros((len(keys), 2 * len(models)), dtype=np.float32)
-    for k, (own, found, _) in enumerate(models):
-        values[np.searchsorted(keys, own), 2 * k:2 * k + 2] = found
-    return keys, values, np.array([m[2] for m in models])
+    values = np.empty((len(keys), 2 * models), np.float32)
+    for k, name in enumerate(table.column_names[1:]):
+        values[:, k] = table.column(name).to_numpy()[order]
+    return keys[order], values, np.array([unseen.get(m, 0.0) for m in range(models)])
 
 
 def joined(keys: np.ndarray, table: np.ndarray, values: np.ndarray) -> np.ndarray:
@@ -190,16 +195,19 @@ def _frequent(texts: DataFrame, least: int) -> np.ndarray:
     return np.sort(frequent.toPandas()["word"].to_numpy(dtype=np.int64).view(np.uint64))
 
 
-def _trained(texts: DataFrame, own: np.ndarray) -> tuple[np.ndarray, np.ndarray, float]:
-    """The fitted model of the training texts."""
+def _trained(samples: list[DataFrame], own: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """One model for each sample of training texts."""
     def grouped(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
-            s = symbols(words_of(batch.column("text"), lower=False), own).view(np.int64)
+            words = words_of(batch.column("text"), lower=False)
+            s = symbols(words, own).view(np.int64)
+            model = np.repeat(batch.column("model").to_numpy(), np.diff(words.rows) + 3)[:-2]
             whole = (s[1:-1] != 1) | (s[:-2] == 1)
-            yield pa.RecordBatch.from_arrays([pa.array(x[whole]) for x in (s[:-2], s[1:-1], s[2:])], names=["u", "v", "w"])
+            yield pa.RecordBatch.from_arrays([pa.array(x[whole]) for x in (model, s[:-2], s[1:-1], s[2:])], names=["model", "u", "v", "w"])
 
-    trigrams = stored(texts.mapInArrow(grouped, "u long, v long, w long").groupBy("u", "v", "w").agg(F.count("*").alias("n")))
-    return (np.zeros(0, np.uint64), np.zeros((0, 2), np.float32), 0.0) if trigrams.isEmpty() else fitted(trigrams)
+    texts = reduce(DataFrame.unionByName, [t.withColumn("model", F.lit(m)) for m, t in enumerate(samples)])
+    return fitted(stored(texts.mapInArrow(grouped, "model int, u long, v long, w long")
+                         .groupBy("model", "u", "v", "w").agg(F.count("*").alias("n"))), len(samples))
 
 
 def training_texts(docs: DataFrame, chosen: DataFrame) -> DataFrame:
@@ -215,7 +223,7 @@ def training_texts(docs: DataFrame, chosen: DataFrame) -> DataFrame:
 def likelihoods(docs: DataFrame, trusted: DataFrame, toxic: DataFrame) -> DataFrame:
     """doc_id, lang, n_words, perplexity and toxicity of every text under models of the ``trusted`` and ``toxic`` texts."""
     own = np.union1d(_frequent(trusted, OWN_SYMBOL), _frequent(toxic, TOXIC_SYMBOL))
-    held = docs.sparkSession.sparkContext.broadcast((own, side_by_side(_trained(trusted, own), _trained(toxic, own))))
+    held = docs.sparkSession.sparkContext.broadcast((own, _trained([trusted, toxic], own)))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own, models = held.value
@@ -240,7 +248,9 @@ def likelihoods(docs: DataFrame, trusted: DataFrame, toxic: DataFrame) -> DataFr
 
     texts = docs.select("doc_id", F.col("lang").cast("string").alias("lang"), F.col("text").cast("string").alias("text"))
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return texts.mapInArrow(score, f"doc_id {kind}, lang string, n_words long, perplexity double, toxicity double")
+    scored = stored(texts.mapInArrow(score, f"doc_id {kind}, lang string, n_words long, perplexity double, toxicity double"))
+    held.destroy()
+    return scored
 
 
 def toxicity_threshold(judged: DataFrame) -> int | None:
@@ -268,7 +278,7 @@ def quality_by_perplexity(docs: DataFrame, labels: DataFrame) -> DataFrame:
     toxic = labels.where("toxic = 1").select("doc_id").distinct()
     third = F.pmod(F.xxhash64("doc_id"), F.lit(3)) == 0
     texts = docs.select("doc_id", F.col("text").cast("string").alias("text"))
-    scored = stored(likelihoods(docs, training_texts(texts, trusted.where(~third)), training_texts(texts, toxic.where(~third))))
+    scored = likelihoods(docs, training_texts(texts, trusted.where(~third)), training_texts(texts, toxic.where(~third)))
 
     median, high = (F.percentile_approx("perplexity", F.lit(q), F.lit(10_000)) for q in (0.5, QUANTILE))
     limit = (median + (high - median) * SLACK).alias("threshold")
