@@ -8,8 +8,8 @@ from __future__ import annotations
 
 from stratum.ml import churn, features, models, targets
 from stratum.text import assistant
-from stratum.plans import (advanced, commercial, customer, dashboard, external, history, ingest, operations, profiles, quality, revenue,
-                           report, statistics)
+from stratum.plans import (advanced, commercial, customer, dashboard, external, feeds, history, ingest, operations, profiles,
+                           quality, records, revenue, report, statistics, trends)
 
 VIEWS = {
     "monthly_revenue": revenue.monthly_revenue,
@@ -125,4 +125,11 @@ VIEWS = {
     "customer_feature_history": features.customer_feature_history,
     "fx_rate_audit": external.fx_rate_audit,
     "revenue_subtotals": revenue.revenue_subtotals,
+    "support_backlog": trends.support_backlog,
+    "constant_currency_growth": trends.constant_currency_growth,
+    "revenue_by_historic_segment": trends.revenue_by_historic_segment,
+    "customer_survival": trends.customer_survival,
+    "customer_lookup": records.customer_lookup,
+    "customer_snapshot_features": records.customer_snapshot_features,
+    "feed_profile_history": feeds.feed_profile_history,
 }

@@ -215,10 +215,10 @@ def _publish(spark: SparkSession, folder: str, version: str) -> None:
     write_text(spark, f"{folder}/_CURRENT", version)
 
 
-def publish_version(df: DataFrame, folder: str, *partition_by: str) -> str:
+def publish_version(df: DataFrame, folder: str, *partition_by: str, options: dict[str, str] | None = None) -> str:
     """Write a frame as a new version of a stored table and switch to it; older versions stay readable."""
     version = f"v-{uuid.uuid4().hex}"
-    df.write.partitionBy(*partition_by).parquet(f"{folder}/{version}")
+    df.write.options(**(options or {})).partitionBy(*partition_by).parquet(f"{folder}/{version}")
     _publish(df.sparkSession, folder, version)
     return version
 

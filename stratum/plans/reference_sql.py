@@ -33,6 +33,11 @@ def _expand(name: str, depth: int = 0) -> str:
     return _EMBED.sub(lambda m: "(" + _expand(m.group(1), depth + 1) + ")", body)
 
 
+def layers() -> str:
+    """The warehouse layers as common table expressions."""
+    return _text("warehouse_layers").strip()
+
+
 def statement(name: str) -> str:
     """Full DuckDB statement for view ``name``."""
-    return "WITH " + _text("warehouse_layers").strip() + "\nSELECT * FROM (\n" + _expand(name) + "\n) AS q"
+    return "WITH " + layers() + "\nSELECT * FROM (\n" + _expand(name) + "\n) AS q"
