@@ -11,7 +11,8 @@ share, so nothing is left to chance there.
 Candidates are compared with the smallest document of their band, first by the
 registers, then on the full sets.  Where a band still holds documents that are
 not connected, those are compared with all its other members in blocks of
-bounded size.  Large groups of copies therefore cost one comparison a document.
+bounded size, again by the registers first, and full sets are fetched only for
+documents with a likely partner.  Large groups of copies therefore cost one comparison a document.
 """
 
 from __future__ import annotations
@@ -144,6 +145,27 @@ def linked(table: pa.Table) -> pa.Table:
     return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
 
 
+def plausible(table: pa.Table) -> pa.Table:
+    """Documents of one block whose registers allow a link with a document that isn't connected with them yet.
+
+    Rows without registers stay.
+    """
+    table = table.combine_chunks()
+    rows = np.flatnonzero(table.column("registers").is_valid().to_numpy())
+    keep = np.ones(table.num_rows, dtype=bool)
+    if len(rows):
+        keep[rows] = False
+        sketches = np.stack(table.column("registers").take(rows).to_numpy()).astype(np.uint16)
+        component, asks = (table.column(c).to_numpy()[rows] for c in ("component", "asks"))
+        for i in np.flatnonzero(asks):
+            equal = ((sketches == sketches[i]) & (sketches > 0)).sum(axis=1)
+            used = ((sketches > 0) | (sketches[i] > 0)).sum(axis=1)
+            near = ((equal / used - COLLISION) / (1 - COLLISION) >= LEAST_ESTIMATE) & (component != component[i])
+            if near.any():
+                keep[rows[near]] = keep[rows[i]] = True
+    return table.filter(pa.array(keep)).drop_columns(["registers"])
+
+
 def near_duplicates(docs: DataFrame) -> DataFrame:
     """Per row of ``docs``: doc_id, n_shingles, component_id and kept.
 
@@ -183,7 +205,10 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     edges = stored(_verified(stars, sets, ["leader", "block"]))
     components = stored(connected_components(edges))
 
-    edges = edges.unionByName(_verified(_unsettled(members, components), sets, ["key", "row", "column"]))
+    blocks = _unsettled(members, components).join(sketches.select("doc_id", "level", "registers"), ["doc_id", "level"])
+    likely = blocks.drop("level").groupBy("key", "row", "column").applyInArrow(
+        plausible, "doc_id long, key long, component long, row int, asks boolean, column int")
+    edges = edges.unionByName(_verified(likely, sets, ["key", "row", "column"]))
     components = connected_components(edges)
     members_of = classes.join(components, F.col("first") == F.col("node"), "left").select(
         *same, F.coalesce("component", "first").alias("component"))
@@ -212,18 +237,18 @@ def _unsettled(members: DataFrame, components: DataFrame) -> DataFrame:
     lead = components.select(F.col("node").alias("leader"), F.col("component").alias("main"))
     known = (members.where("members > 2").join(components, F.col("doc_id") == F.col("node"), "left").drop("node")
              .join(lead, "leader", "left")
-             .select("key", "doc_id", F.coalesce("component", "doc_id").alias("component"),
+             .select("key", "level", "doc_id", F.coalesce("component", "doc_id").alias("component"),
                      F.coalesce("main", "leader").alias("main")))
     sizes = known.groupBy("key").agg(F.count("*").alias("all"), F.count_if(F.col("component") != F.col("main"))
                                      .alias("apart")).where("apart > 0")
     rows, columns = (F.ceil(F.col(c) / BLOCK).cast("int") for c in ("apart", "all"))
     placed = known.join(sizes, "key").withColumn("hash", F.xxhash64("doc_id")).select(
-        "key", "doc_id", "component", "main", rows.alias("rows"), columns.alias("columns"), "hash")
+        "key", "level", "doc_id", "component", "main", rows.alias("rows"), columns.alias("columns"), "hash")
     asking = placed.where("component <> main").select(
-        "key", "doc_id", "component", F.pmod("hash", "rows").cast("int").alias("row"),
+        "key", "level", "doc_id", "component", F.pmod("hash", "rows").cast("int").alias("row"),
         F.explode(F.sequence(F.lit(0), F.col("columns") - 1)).alias("column"), F.lit(True).alias("asks"))
     asked = placed.select(
-        "key", "doc_id", "component", F.explode(F.sequence(F.lit(0), F.col("rows") - 1)).alias("row"),
+        "key", "level", "doc_id", "component", F.explode(F.sequence(F.lit(0), F.col("rows") - 1)).alias("row"),
         F.pmod("hash", "columns").cast("int").alias("column"), F.lit(False).alias("asks"))
     return asking.unionByName(asked)
 
