@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Mapping
 
-from pyspark.errors import PySparkException
+from pyspark.errors import ParseException, PySparkException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -56,23 +56,18 @@ def probe_views(spark: SparkSession, root: str, views: Mapping[str, View], names
 
 
 def read_only_query(spark: SparkSession, query: str, tables: Mapping[str, DataFrame]) -> DataFrame:
-    """Run one SELECT over the given tables; anything that Spark parses as a command is refused.
+    """Run one SELECT over the given tables, which only this query sees under their names.
 
-    The tables are visible under their names to this query only.
+    Wrapped as a subquery, a statement that changes anything doesn't parse.
     """
-    parsed = spark._jsparkSession.sessionState().sqlParser().parsePlan(query)
-    commands = [parsed] + [parsed.apply(i) for i in range(1, 1000) if parsed.apply(i) is not None]
-    kinds = {node.getClass().getName() for node in commands}
-    if any(".command." in k or k.endswith(("Command", "Statement")) or "InsertInto" in k for k in kinds) or not query.strip():
-        raise NotReadOnly("only queries that read are allowed")
-    return spark.sql(query, **{}) if not tables else _over(spark, query, tables)
-
-
-def _over(spark: SparkSession, query: str, tables: Mapping[str, DataFrame]) -> DataFrame:
+    if query.upper().split()[:1] not in (["SELECT"], ["WITH"]):
+        raise NotReadOnly("a query begins with SELECT or WITH")
     for name, df in tables.items():
         df.createOrReplaceTempView(name)
     try:
-        return spark.sql(query)
+        return spark.sql(f"SELECT * FROM (\n{query}\n)")
+    except ParseException as error:
+        raise NotReadOnly(f"only a single SELECT is allowed: {error}") from error
     finally:
         for name in tables:
             spark.catalog.dropTempView(name)

@@ -6,7 +6,7 @@ landed and reference tables, and returns a lazy DataFrame.
 
 from __future__ import annotations
 
-from stratum.ml import churn, features, models, targets
+from stratum.ml import backtest, churn, features, models, targets
 from stratum.text import assistant
 from stratum.plans import (advanced, commercial, customer, dashboard, external, feeds, history, ingest, operations, profiles,
                            quality, records, revenue, report, statistics, trends)
@@ -122,6 +122,7 @@ VIEWS = {
     "churn_feature_importance": churn.churn_feature_importance,
     "revenue_forecast_metrics": models.revenue_forecast_metrics,
     "renewal_risk_metrics": models.renewal_risk_metrics,
+    "churn_backtest": backtest.churn_backtest,
     "customer_feature_history": features.customer_feature_history,
     "fx_rate_audit": external.fx_rate_audit,
     "revenue_subtotals": revenue.revenue_subtotals,

@@ -7,9 +7,10 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from stratum.functions.columns import band, dbl, ratio, rnd
+from stratum.functions.columns import band, dbl, ratio, record_hash, rnd
 from stratum.operators.timeline import as_of_join
 from stratum.plans.context import warehouse
+from stratum.plans.ingest import publish_version, read_current
 from stratum.sources import payloads as P
 
 DATE_FIRST, DATE_LAST = dt.date(2018, 1, 1), dt.date(2030, 12, 31)
@@ -50,6 +51,18 @@ def parse_fx_payloads(spark: SparkSession, root: str) -> DataFrame:
     return P.parse_fx(_payloads(spark, root))
 
 
+def write_external_raw(spark: SparkSession, root: str, out_dir: str) -> dict[str, str]:
+    """Store the parsed payload rows with a record hash, as Parquet and as a CSV copy; returns the new versions."""
+    parsed = {"world_bank": parse_world_bank_payloads(spark, root), "weather": parse_weather_payloads(spark, root),
+              "fx": parse_fx_payloads(spark, root)}
+    versions = {}
+    for name, rows in parsed.items():
+        hashed = rows.withColumn("record_hash", record_hash(rows.columns))
+        versions[name] = publish_version(hashed, f"{out_dir}/{name}")
+        read_current(spark, f"{out_dir}/{name}").write.option("header", True).csv(f"{out_dir}/{name}_csv/{versions[name]}")
+    return versions
+
+
 def indicator_fact(spark: SparkSession, root: str) -> DataFrame:
     """Indicators of known countries at fact precision, keyed by (country, indicator, year)."""
     wh = warehouse(spark, root)

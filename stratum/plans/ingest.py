@@ -172,16 +172,31 @@ def append_raw(spark: SparkSession, root: str, raw_dir: str, table: str) -> dict
     existing = spark.read.parquet(path) if exists(spark, path) else None
     before = existing.count() if existing is not None else 0
     new = candidates if existing is None else candidates.join(existing.select(key).distinct(), key, "left_anti")
-    new = new.select(*business_columns(table), "src_file", "src_line", "landed_at")
+    new = new.select(*business_columns(table), "src_file", "src_line", "landed_at").persist()
     inserted = new.count()
     if inserted:
         new.write.mode("append").parquet(path)
+    _audit_files(wh.landed(table), new, table, os.path.join(raw_dir, "_audit"))
+    new.unpersist()
     after = spark.read.parquet(path).count() if exists(spark, path) else 0
     if after != before + inserted:
         raise RuntimeError(f"{table}: {after} rows after append, expected {before} + {inserted}")
     return {"table": table, "before": before, "inserted": inserted, "after": after}
 
 
+def _audit_files(landed: DataFrame, new: DataFrame, table: str, audit_dir: str) -> None:
+    """Add an audit record for each file that this run took rows from, or that no run has seen yet."""
+    spark = landed.sparkSession
+    counts = (landed.groupBy("src_file").agg(F.count("*").alias("rows_read"))
+              .join(new.groupBy("src_file").agg(F.count("*").alias("rows_inserted")), "src_file", "left"))
+    if exists(spark, audit_dir):
+        seen = spark.read.parquet(audit_dir).where(F.col("source_table") == table).select("src_file").distinct()
+        counts = (counts.join(seen.withColumn("seen", F.lit(True)), "src_file", "left")
+                  .where("rows_inserted is not null or seen is null").drop("seen"))
+    counts.select(F.lit(table).alias("source_table"), "src_file", "rows_read", F.coalesce("rows_inserted", F.lit(0)).alias("rows_inserted"),
+                  F.current_timestamp().alias("finished_at")).coalesce(1).write.mode("append").parquet(audit_dir)
+
+
 # --------------------------------------------------------------------- staging
 def stage_and_quarantine(spark: SparkSession, root: str) -> DataFrame:
     """Every raw row rejected by staging with the first rule it breaks."""

@@ -49,11 +49,14 @@ def subscription_health(spark: SparkSession, root: str) -> DataFrame:
                     F.round(ratio("auto", "total", 100.0), 2).alias("auto_renew_pct")))
 
 
-def renewal_risk_score(as_of) -> F.Column:
-    """Rule score: 35 no auto-renew, 30 not active, 20 ends within 90 days, 5 small seat count."""
+def renewal_risk_score(as_of, with_status: bool = True) -> F.Column:
+    """Rule score: 35 no auto-renew, 30 not active, 20 ends within 90 days, 5 small seat count.
+
+    The status is today's, so a score for a past date leaves it out.
+    """
     end = F.col("end_date")
     return ((F.when(F.col("auto_renew") == F.lit(False), 35).otherwise(0))
-            + F.when(F.col("subscription_status").isNotNull() & (F.col("subscription_status") != "Active"), 30)
+            + F.when(F.lit(with_status) & F.col("subscription_status").isNotNull() & (F.col("subscription_status") != "Active"), 30)
             .otherwise(0)
             + F.when(end.isNotNull() & (end >= as_of) & (end <= F.date_add(as_of, 90)), 20).otherwise(0)
             + F.when(F.col("seats") <= 10, 5).otherwise(0)).cast("int")

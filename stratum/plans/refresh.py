@@ -12,7 +12,7 @@ import os
 import uuid
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from stratum.plans import external, ingest
@@ -64,8 +64,10 @@ def _view(spark: SparkSession, root: str, out_dir: str, name: str, view: Callabl
 
 
 def _written(df: DataFrame, path: str) -> int:
-    df.write.mode("overwrite").parquet(path)
-    return df.sparkSession.read.parquet(path).count()
+    """Write a layer and return its rows, counted while they are written."""
+    counted = Observation()
+    df.observe(counted, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").parquet(path)
+    return counted.get["rows"]
 
 
 def refresh(spark: SparkSession, root: str, out_dir: str,

@@ -8,6 +8,8 @@ that the source can mend it.
 
 from __future__ import annotations
 
+from urllib.parse import unquote
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -38,10 +40,10 @@ def records_of(lines: DataFrame, table: str) -> DataFrame:
 
 def read_extracts(spark: SparkSession, folder: str, table: str) -> DataFrame:
     """Fields, as text, of all records in the files of a folder; a file without records fails the job."""
-    found = spark.read.schema(_layout(table)).options(**CSV, multiLine="true").csv(folder).select(
-        F.col("_metadata.file_name").alias("src_file"), "*")
+    scan = spark.read.schema(_layout(table)).options(**CSV, multiLine="true").csv(folder)
+    found = scan.select(F.col("_metadata.file_name").alias("src_file"), "*")
+    files = spark.createDataFrame([(unquote(path.rsplit("/", 1)[-1]),) for path in scan.inputFiles()], "src_file string")
     filled = found.select("src_file").distinct()
-    files = spark.read.format("binaryFile").load(folder).select(F.col("_metadata.file_name").alias("src_file"))
     empty = [r[0] for r in files.join(filled, "src_file", "left_anti").limit(EXAMPLES).collect()]
     if empty:
         raise EmptyExtract(f"{table}: files without records, e.g. {empty}")
@@ -97,9 +99,9 @@ def take_in(records: DataFrame, table: str, out_dir: str) -> DataFrame:
     """
     folder = f"{out_dir}/{table}"
     checked(records, table).withColumn("sound", F.size("problems") == 0).write.partitionBy("sound").parquet(folder)
-    return problem_report(problems_of(records.sparkSession.read.parquet(folder).where("not sound"), table))
+    return problem_report(problems_of(records.sparkSession.read.parquet(folder).where("sound = 'false'"), table))
 
 
 def sound_rows(spark: SparkSession, table: str, out_dir: str) -> DataFrame:
     """The typed rows without problems that an intake has written."""
-    return spark.read.parquet(f"{out_dir}/{table}").where("sound").drop("problems", "sound")
+    return spark.read.parquet(f"{out_dir}/{table}").where("sound = 'true'").drop("problems", "sound")
