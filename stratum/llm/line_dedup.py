@@ -4,7 +4,8 @@ Lines are hashed.  In every window of three lines the smallest hash is selected,
 so two places that share three or more lines in a row always share a selected
 line.  Documents with a selected line that occurs elsewhere are compared line
 window by line window with each other; matching windows that touch extend a match
-both ways.  The first occurrence stays, later ones are deleted.
+both ways.  The first occurrence stays whole, also where a repeat overlaps it; the lines
+of later ones are deleted.
 """
 
 from __future__ import annotations
@@ -50,8 +51,10 @@ def without_repeated_lines(docs: DataFrame) -> DataFrame:
         "run", F.struct("row", "at").alias("place"),
         F.transform(F.slice("lines", F.col("at") + 1, WINDOW), lambda s: s["line"]).alias("covers")))
     first = places.groupBy("run").agg(F.min("place").alias("first"), F.count("*").alias("n")).where("n > 1")
+    overlap = F.when(F.col("place.row") == F.col("first.row"), F.greatest(F.col("first.at") + WINDOW - F.col("place.at"), F.lit(0)))
+    later = F.slice("covers", F.coalesce(overlap, F.lit(0)) + 1, F.lit(WINDOW))
     repeated = (places.join(first, "run").where("place <> first")
-                .select("place.row", F.explode("covers").alias("line")).groupBy("row")
+                .select("place.row", F.explode(later).alias("line")).groupBy("row")
                 .agg(F.collect_set("line").alias("gone")))
 
     kept = let(F.coalesce("gone", F.array().cast("array<int>")), lambda gone: F.filter(

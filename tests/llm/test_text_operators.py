@@ -103,6 +103,21 @@ def test_line_dedup_keeps_first_runs(spark):
     assert got[900].text is None and all(got[i].text == t for i, t in ODD[1:])
 
 
+def test_line_dedup_equals_brute_force_on_periodic_lines(spark):
+    rng = random.Random(8)
+    rows = [(i, "\n".join(rng.choices("xyz", k=rng.randint(1, 12)))) for i in range(40)] + [(50, "x\ny\nx\ny\nx\nz"), (51, "q\nq\nq\nq\nr")]
+    first, want = {}, {}
+    for i, text in rows:
+        lines, gone = text.split("\n"), set()
+        for at in range(len(lines) - 2):
+            run = tuple(lines[at:at + 3])
+            doc, begin = first.setdefault(run, (i, at))
+            gone |= {k for k in range(at, at + 3) if (doc, begin) != (i, at) and (doc != i or k > begin + 2)}
+        want[i] = "\n".join(x for k, x in enumerate(lines) if k not in gone)
+    assert want[51] == "q\nq\nq\nr"
+    assert {r.doc_id: r.text for r in without_repeated_lines(documents(spark, rows)).collect()} == want
+
+
 def test_decontamination_checks_slots(spark):
     item = ("If Maria buys 12 apples and 12 pears for 3.5 dollars, how many fruits does Maria carry home "
             "in 20 minutes today?")
