@@ -1,6 +1,6 @@
 """One ``Warehouse`` per session, folder and state of its files, so composed views reuse layer plans.
 
-When files are added to the folder the next call builds new layers over all of them.
+When files in the folder are added or replaced the next call builds new layers over all of them.
 """
 
 from __future__ import annotations
@@ -10,7 +10,7 @@ from pyspark.sql import SparkSession
 from stratum.plans.warehouse import Warehouse
 from stratum.sources.files import content
 
-_CACHE: dict[tuple[int, str], tuple[tuple[int, int], Warehouse]] = {}
+_CACHE: dict[tuple[int, str], tuple[tuple[int, int, int], Warehouse]] = {}
 
 
 def warehouse(spark: SparkSession, root: str) -> Warehouse:

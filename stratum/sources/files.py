@@ -16,13 +16,14 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(where)
 
 
-def content(spark: SparkSession, path: str) -> tuple[int, int]:
-    """Number of files below a folder and their total length; zeros if it does not exist."""
+def content(spark: SparkSession, path: str) -> tuple[int, int, int]:
+    """Number of files below a folder, their total length and the last change of its entries; zeros if it does not exist."""
     system, where = _open(spark, path)
     if not system.exists(where):
-        return 0, 0
+        return 0, 0, 0
     summary = system.getContentSummary(where)
-    return summary.getFileCount(), summary.getLength()
+    latest = max((entry.getModificationTime() for entry in system.listStatus(where)), default=0)
+    return summary.getFileCount(), summary.getLength(), latest
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from stratum.ml.features import churn_feature_table
 from stratum.plans.catalog import VIEWS
 from stratum.plans.ingest import append_raw
-from stratum.sources.files import read_text, write_text
+from stratum.sources.files import content, read_text, write_text
 from stratum.sources.landed import LANDED_TABLES
 from stratum.streaming import incremental
 
@@ -49,6 +49,16 @@ def test_layers_see_files_that_land_later(spark, root_tiny, two_waves):
     assert append_raw(spark, root, raw, "revenue_txns")["inserted"] == 0
 
 
+def test_layers_see_a_replaced_file_of_equal_size(spark, tmp_path):
+    path = tmp_path / "table.csv"
+    path.write_text("a")
+    os.utime(path, (1_000_000_000, 1_000_000_000))
+    before = content(spark, str(tmp_path))
+    path.write_text("b")
+    after = content(spark, str(tmp_path))
+    assert before[:2] == after[:2] and before != after and content(spark, str(tmp_path / "none")) == (0, 0, 0)
+
+
 def test_churn_features_ignore_later_account_rows(spark, two_waves):
     root, _ = two_waves
     cutoff = dt.date(2024, 12, 31)
