@@ -2,8 +2,9 @@
 
 Lines are hashed.  In every window of three lines the smallest hash is selected,
 so two places that share three or more lines in a row always share a selected
-line.  Documents with a selected line that occurs elsewhere are compared line
-window by line window with each other; matching windows that touch extend a match
+line.  A long line is a window of its own, so long passages and boilerplate on one or
+two lines are found too.  Documents with a selected line that occurs elsewhere are
+compared window by window with each other; matching windows that touch extend a match
 both ways.  The first occurrence stays whole, also where a repeat overlaps it; the lines
 of later ones are deleted.
 """
@@ -17,10 +18,12 @@ from stratum.llm.arrays import BLANKS, let, windows
 from stratum.llm.storage import stored
 
 WINDOW = 3
+#: A line of so many characters counts as a repeat by itself; shorter ones, such as headings and greetings, don't.
+LONG_LINE = 40
 
 
 def without_repeated_lines(docs: DataFrame) -> DataFrame:
-    """``docs`` with later repeated runs of three or more lines cut from ``text``.
+    """``docs`` with later copies of long lines, and of runs of three or more lines, cut from ``text``.
 
     Adds n_lines and removed_lines (replacing columns of these names).  Lines
     are compared without surrounding white space; blank lines don't count and
@@ -36,22 +39,29 @@ def without_repeated_lines(docs: DataFrame) -> DataFrame:
     seen = F.filter(F.transform(lines, lambda x, i: F.struct(
         i.alias("line"), F.btrim(x, F.lit(BLANKS)).alias("text"))), lambda s: s["text"] != "")
     hashed = stored(packed.where(F.col("doc.text").isNotNull()).select("row", F.transform(seen, lambda s: F.struct(
-        s["line"].alias("line"), F.xxhash64(s["text"]).alias("hash"))).alias("lines"))
-        .where(F.size("lines") >= WINDOW).distinct())
+        s["line"].alias("line"), F.xxhash64(s["text"]).alias("hash"), (F.length(s["text"]) >= LONG_LINE).alias("long")))
+        .alias("lines")).where((F.size("lines") >= WINDOW) | F.exists("lines", lambda s: s["long"])).distinct())
 
-    entry = lambda i, k: F.struct(F.get("lines", i + k)["hash"].alias("hash"), (i + k).alias("at"))
-    minima = F.array_distinct(F.transform(F.sequence(F.lit(0), F.size("lines") - WINDOW),
-                                          lambda i: F.least(*[entry(i, k) for k in range(WINDOW)])))
-    selected = hashed.select("row", F.explode(minima).alias("m")).select("row", "m.hash")
+    numbered = F.transform("lines", lambda s, i: F.struct(s["hash"].alias("hash"), i.alias("at"), s["long"].alias("long")))
+    long = F.filter(numbered, lambda s: s["long"])
+    starts = F.filter(F.transform("lines", lambda s, i: i), lambda i: (i <= F.size("lines") - WINDOW) & F.exists(
+        F.slice("lines", i + 1, WINDOW), lambda s: ~s["long"]))
+    minima = F.transform(starts, lambda i: F.array_min(F.slice("numbered", i + 1, WINDOW)))
+    selected = (hashed.select("row", "lines", numbered.alias("numbered"))
+                .select("row", F.explode(F.array_union(minima, long)).alias("m")).select("row", "m.hash"))
     shared = selected.groupBy("hash").count().where("count > 1")
     suspects = hashed.join(selected.join(shared, "hash").select("row").distinct(), "row", "left_semi")
 
-    runs = let(F.transform("lines", lambda s: s["hash"]), lambda h: windows(h, WINDOW))
-    places = stored(suspects.select("row", "lines", F.posexplode(runs).alias("at", "run")).select(
-        "run", F.struct("row", "at").alias("place"),
-        F.transform(F.slice("lines", F.col("at") + 1, WINDOW), lambda s: s["line"]).alias("covers")))
+    window = lambda run, at, size: F.struct(run.alias("run"), at.alias("at"), F.lit(size).alias("size"))
+    runs = let(windows(F.transform("lines", lambda s: s["hash"]), WINDOW), lambda h: F.transform(
+        starts, lambda i: window(F.get(h, i), i, WINDOW)))
+    places = stored(suspects.select("row", "lines", F.inline(F.concat(
+        runs, F.transform(long, lambda s: window(s["hash"], s["at"], 1))))).select(
+        "run", "size", F.struct("row", "at").alias("place"),
+        F.transform(F.slice("lines", F.col("at") + 1, F.col("size")), lambda s: s["line"]).alias("covers")))
     first = places.groupBy("run").agg(F.min("place").alias("first"), F.count("*").alias("n")).where("n > 1")
-    overlap = F.when(F.col("place.row") == F.col("first.row"), F.greatest(F.col("first.at") + WINDOW - F.col("place.at"), F.lit(0)))
+    overlap = F.when(F.col("place.row") == F.col("first.row"), F.greatest(
+        F.col("first.at") + F.col("size") - F.col("place.at"), F.lit(0)))
     later = F.slice("covers", F.coalesce(overlap, F.lit(0)) + 1, F.lit(WINDOW))
     repeated = (places.join(first, "run").where("place <> first")
                 .select("place.row", F.explode(later).alias("line")).groupBy("row")

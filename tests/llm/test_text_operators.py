@@ -118,6 +118,26 @@ def test_line_dedup_equals_brute_force_on_periodic_lines(spark):
     assert {r.doc_id: r.text for r in without_repeated_lines(documents(spark, rows)).collect()} == want
 
 
+def test_long_lines_are_repeats_by_themselves(spark):
+    rng = random.Random(3)
+    long = [f"{c} made-up line of more than forty characters" for c in "abc"]
+    rows = [(i, "\n".join(rng.choices([*long, *"xyz"], k=rng.randint(1, 9)))) for i in range(60)] + [(70, long[0])]
+    first, want = {}, {}
+    for i, text in rows:
+        lines, gone = text.split("\n"), set()
+        for size in (1, 3):
+            for at in range(len(lines) - size + 1):
+                run = tuple(lines[at:at + size])
+                if all(x in long for x in run) == (size == 1):
+                    doc, begin = first.setdefault(run, (i, at))
+                    gone |= {k for k in range(at, at + size) if (doc, begin) != (i, at) and (doc != i or k >= begin + size)}
+        want[i] = "\n".join(x for k, x in enumerate(lines) if k not in gone)
+    got = without_repeated_lines(documents(spark, rows + [rows[5], (None, long[1]), (None, None)])).collect()
+    assert {r.doc_id: r.text for r in got if r.doc_id is not None} == want and want[70] == ""
+    assert sorted(str(r.text) for r in got if r.doc_id is None) == ["", "None"] and len(got) == len(rows) + 3
+    assert without_repeated_lines(documents(spark, rows).limit(0)).count() == 0
+
+
 def test_decontamination_checks_slots(spark):
     item = ("If Maria buys 12 apples and 12 pears for 3.5 dollars, how many fruits does Maria carry home "
             "in 20 minutes today?")
