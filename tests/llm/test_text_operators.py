@@ -142,14 +142,33 @@ def test_decontamination_checks_slots(spark):
     item = ("If Maria buys 12 apples and 12 pears for 3.5 dollars, how many fruits does Maria carry home "
             "in 20 minutes today?")
     rows = [(1, "so. " + item.replace("Maria", "Peter").replace("12", "7").replace("20 minutes", "5 hours") + " end"),
-            (2, item.replace("12 pears", "8 pears")), (3, item.upper()[:30]), (4, "x " * 50 + item), (None, item), *ODD]
+            (2, item.replace("12 pears", "8 pears")), (5, item.replace("12 pears for 3.5", "8 pears for 4").replace(
+                "does Maria", "does Peter").replace("20 minutes", "5 hours")), (3, item.upper()[:30]), (4, "x " * 50 + item), (None, item), *ODD]
     items = spark.createDataFrame([(10, item), (11, "too short"), (12, None)], "item_id long, text string")
     got = {(r.doc_id, r.item_id): r for r in contaminated(documents(spark, rows + [rows[3]]), items).collect()}
-    assert set(got) == {(1, 10), (4, 10)}
+    assert set(got) == {(1, 10), (2, 10), (4, 10)}
     assert got[4, 10].first_word == 50 and got[4, 10].changed_slots == 0 and got[1, 10].changed_slots > 0
     assert contaminated(documents(spark, rows), items.limit(0)).count() == 0
 
 
+def test_decontamination_finds_items_of_every_length(spark):
+    """Items and texts are made up; every item stands at several offsets, once with its number changed."""
+    rng = random.Random(6)
+    word = lambda: "".join(rng.choices("abcdefgh", k=5))
+    items = {n: [word() for _ in range(n - 1)] + ["17"] for n in range(3, 20)}
+    rows, want = [], set()
+    for n, at in itertools.product(items, range(5)):
+        copy = items[n][:-1] + ["99"] if at == 2 else items[n]
+        rows.append((len(rows), " ".join([word() for _ in range(at)] + copy + [word() for _ in range(30)])))
+        want |= {(rows[-1][0], n, at)} if n >= 5 else set()
+    numbers = [str(rng.randrange(10**6)) for _ in range(4000)]
+    rows += [(500, " ".join(numbers)), (501, " ".join(str(rng.randrange(10**6)) for _ in range(4000)))]
+    table = spark.createDataFrame([(n, " ".join(w)) for n, w in items.items()] + [(90, " ".join(numbers[70:90]))],
+                                  "item_id long, text string")
+    got = {(r.doc_id, r.item_id, r.first_word) for r in contaminated(documents(spark, rows), table).collect()}
+    assert got == want | {(500, 90, 70)}
+
+
 def test_text_statistics_equal_brute_force(spark):
     rows = made_up_texts(2, 60) + [(800, "For " * 9), (801, "a b c d e f g h i " * 3 + "z"), (802, "#a $b\nq\nq\n \n \nq|")]
     got = {r.doc_id: r for r in statistics(documents(spark, rows)).collect()}
