@@ -16,6 +16,8 @@ in tables of numbers, are joined by their values.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -59,8 +61,10 @@ def _windows(rows: DataFrame, key: str, size: int, stride: int) -> DataFrame:
     """Hashed template windows of ``size`` words at every ``stride``-th word."""
     split = rows.select(key, "text", template_words(F.col("text")).alias("words")).where(F.size("words") >= size)
     starts = F.sequence(F.lit(0), F.size("words") - size, F.lit(stride))
-    hashed = lambda column, i: F.xxhash64(F.slice(column, i + 1, size))
-    literal = lambda i: F.exists(F.slice("words", i + 1, size), lambda w: (w < NUMBER) | (w >= chr(ord(UNIT) + 1)))
+    # Single elements are read in place, whereas a slice inside a lambda copies the whole array each time.
+    window = lambda column, i: [F.get(column, i + k) for k in range(size)]
+    hashed = lambda column, i: F.xxhash64(*window(column, i))
+    literal = lambda i: reduce(Column.__or__, [(w < NUMBER) | (w >= chr(ord(UNIT) + 1)) for w in window("words", i)])
     by_value = let(template_words(F.col("text"), True), lambda values: F.transform(
         starts, lambda i: F.when(literal(i), hashed("words", i)).otherwise(hashed(values, i))))
     hashes = F.when(F.forall(starts, literal), F.transform(starts, lambda i: hashed("words", i))).otherwise(by_value)

@@ -11,7 +11,9 @@ of later ones are deleted.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stratum.llm.arrays import BLANKS, let, windows
@@ -44,9 +46,9 @@ def without_repeated_lines(docs: DataFrame) -> DataFrame:
 
     numbered = F.transform("lines", lambda s, i: F.struct(s["hash"].alias("hash"), i.alias("at"), s["long"].alias("long")))
     long = F.filter(numbered, lambda s: s["long"])
-    starts = F.filter(F.transform("lines", lambda s, i: i), lambda i: (i <= F.size("lines") - WINDOW) & F.exists(
-        F.slice("lines", i + 1, WINDOW), lambda s: ~s["long"]))
-    minima = F.transform(starts, lambda i: F.array_min(F.slice("numbered", i + 1, WINDOW)))
+    starts = F.filter(F.transform("lines", lambda s, i: i), lambda i: (i <= F.size("lines") - WINDOW) & ~reduce(
+        Column.__and__, [F.get("lines", i + k)["long"] for k in range(WINDOW)]))
+    minima = F.transform(starts, lambda i: F.least(*[F.get("numbered", i + k) for k in range(WINDOW)]))
     selected = (hashed.select("row", "lines", numbered.alias("numbered"))
                 .select("row", F.explode(F.array_union(minima, long)).alias("m")).select("row", "m.hash"))
     shared = selected.groupBy("hash").count().where("count > 1")
