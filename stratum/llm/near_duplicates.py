@@ -20,7 +20,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stratum.llm.components import connected_components
@@ -36,8 +36,8 @@ LEVELS, FUNCTIONS = (0, 64, 256, 1024), (0, 16, 4, 1)
 MANTISSA = 10
 #: Two different minima share an octave in about three of ten cases, then one of 2**MANTISSA steps.
 COLLISION = 0.3 / 2**MANTISSA
-#: The estimate from 128 registers has a standard error of 0.04; pairs over four of them below the threshold are dropped.
-LEAST_ESTIMATE = SIMILARITY / 100 - 0.17
+#: The estimate from 128 registers has a standard error of 0.04; pairs five of them below the threshold are dropped.
+LEAST_ESTIMATE = SIMILARITY / 100 - 0.2
 BLOCK = 512
 
 
@@ -70,27 +70,23 @@ def registers(found: np.ndarray, level: int) -> np.ndarray:
     return np.where(filled, zeros * 2**MANTISSA + steps + 1, 0).astype(np.uint16)
 
 
-def band_keys(found: np.ndarray, level: int, sketch: np.ndarray | None) -> np.ndarray:
-    """Keys of which two similar sets share at least one."""
-    if sketch is None:
+def minima(found: np.ndarray, level: int) -> np.ndarray:
+    """Values of which two similar sets share at least one: the smallest hashes, or bands of packed registers."""
+    if level == 0:
         n = len(found)
         return found[:n - -(-n * SIMILARITY // 100) + 1]
-    packed = sketch.view(np.uint64)
-    number = np.arange(len(packed), dtype=np.uint64) + np.uint64(level * REGISTERS + 1)
-    return mix(packed + mix(number))[packed != 0]
+    return registers(found, level).view(np.uint64)
 
 
 def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    kinds = pa.struct([("level", pa.int32()), ("registers", pa.list_(pa.int32())), ("keys", pa.list_(pa.int64()))])
+    kinds = pa.struct([("level", pa.int32()), ("minima", pa.list_(pa.int64()))])
     for batch in slices(batches):
         words, out = words_of(batch.column("text")), []
         for a, b in zip(words.rows[:-1], words.rows[1:]):
             found = shingles(words.hashes[a:b])
-            n, levels = len(found), []
-            for level in sorted({level_of(n), level_of(n * 100 // SIMILARITY)}) if n else ():
-                sketch = registers(found, level) if level else None
-                levels.append({"level": level, "registers": None if sketch is None else sketch.astype(np.int32),
-                               "keys": band_keys(found, level, sketch).view(np.int64)})
+            n = len(found)
+            levels = [{"level": level, "minima": minima(found, level).view(np.int64)}
+                      for level in sorted({level_of(n), level_of(n * 100 // SIMILARITY)}) if n]
             out.append((n, found.sum(dtype=np.uint64).view(np.int64) if n else 0,
                         np.bitwise_xor.reduce(mix(found)).view(np.int64) if n else 0, levels))
         n, total, crossed, levels = zip(*out)
@@ -157,23 +153,23 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     signatures = stored(texts.mapInArrow(
         _signatures, "doc_id long, n_shingles long, set_sum long, set_xor long, "
-                     "levels array<struct<level: int, registers: array<int>, keys: array<long>>>"))
+                     "levels array<struct<level: int, minima: array<long>>>"))
     same = ["n_shingles", "set_sum", "set_xor"]
-    classes = signatures.where("n_shingles > 0").groupBy(*same).agg(F.min("doc_id").alias("first"))
-    firsts = signatures.join(classes.select(F.col("first").alias("doc_id")).distinct(), "doc_id", "left_semi")
-    sketches = firsts.select("doc_id", F.inline("levels"))
-    bands = sketches.select("doc_id", "level", F.explode("keys").alias("key"))
+    classes = stored(signatures.where("n_shingles > 0").groupBy(*same).agg(
+        F.min("doc_id").alias("first"), F.min_by("levels", "doc_id").alias("levels")))
+    sketches = classes.where("first is not null").select(F.col("first").alias("doc_id"), F.inline("levels"))
+    bands = _bands(sketches)
 
     buckets = bands.groupBy("key").agg(
         F.min("doc_id").alias("leader"), F.count("*").alias("members"),
-        F.sum(F.xxhash64("doc_id").cast("decimal(38,0)")).alias("who")).where("members > 1")
+        F.bit_xor(F.xxhash64("doc_id")).alias("who")).where("members > 1")
     distinct = buckets.groupBy("leader", "members", "who").agg(F.min("key").alias("key")).drop("who")
     members = stored(bands.join(distinct, "key"))
+    involved = stored(members.select("doc_id").distinct())
 
     pairs = (members.where("doc_id <> leader").groupBy("doc_id", "leader")
              .agg(F.max("level").alias("level"), F.max("members").alias("members")))
-    close = stored(_estimated(pairs, sketches))
-    involved = members.select("doc_id").distinct()
+    close = stored(_estimated(pairs, sketches.join(involved, "doc_id", "left_semi")))
     sets = stored(texts.join(involved, "doc_id", "left_semi").mapInArrow(_sets, "doc_id long, shingles array<long>"))
 
     block = F.pmod(F.xxhash64("doc_id"), F.ceil(F.col("members") * 4 / BLOCK)).alias("block")
@@ -193,11 +189,26 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
             .withColumn("component_id", F.when(F.col("doc_id").isNotNull(), F.col("component_id"))))
 
 
+def _bands(sketches: DataFrame) -> DataFrame:
+    """One key for each band with a filled register, and for each of the smallest hashes of a small set."""
+    each = sketches.select("doc_id", "level", F.posexplode("minima").alias("band", "value"))
+    key = F.when(F.col("level") == 0, F.col("value")).otherwise(F.xxhash64("level", "band", "value"))
+    return each.where("level = 0 or value <> 0").select("doc_id", "level", key.alias("key"))
+
+
+def _registers(packed: str) -> Column:
+    """The 16-bit registers of packed bands."""
+    parts = lambda band: F.array(*(F.shiftrightunsigned(band, 16 * i).bitwiseAND(F.lit(0xFFFF)) for i in range(BAND)))
+    return F.flatten(F.transform(packed, parts))
+
+
 def _estimated(pairs: DataFrame, sketches: DataFrame) -> DataFrame:
     """Pairs whose registers allow the wanted similarity; sets without registers pass."""
-    left = sketches.select("doc_id", "level", F.col("registers").alias("ours"))
-    right = sketches.select(F.col("doc_id").alias("leader"), "level", F.col("registers").alias("theirs"))
-    both = pairs.join(left, ["doc_id", "level"]).join(right, ["leader", "level"])
+    left = sketches.select("doc_id", "level", F.col("minima").alias("our_minima"))
+    right = sketches.select(F.col("doc_id").alias("leader"), "level", F.col("minima").alias("their_minima"))
+    both = pairs.join(left, ["doc_id", "level"]).join(right, ["leader", "level"]).select(
+        "doc_id", "leader", "members", "level", _registers("our_minima").alias("ours"),
+        _registers("their_minima").alias("theirs"))
     used = F.size(F.filter(F.zip_with("ours", "theirs", lambda x, y: x + y), lambda s: s > 0))
     equal = F.size(F.filter(F.zip_with("ours", "theirs", lambda x, y: (x == y) & (x > 0)), lambda e: e))
     estimate = (equal / used - COLLISION) / (1 - COLLISION)
@@ -207,11 +218,13 @@ def _estimated(pairs: DataFrame, sketches: DataFrame) -> DataFrame:
 def _unsettled(members: DataFrame, components: DataFrame) -> DataFrame:
     """Blocks of bands whose documents are not all connected.
 
-    Documents outside the leader's component (rows) meet all members (columns).
+    Documents outside the leader's component (rows) meet all members (columns) but
+    the leader, with which they were compared before.
     """
     lead = components.select(F.col("node").alias("leader"), F.col("component").alias("main"))
     known = (members.where("members > 2").join(components, F.col("doc_id") == F.col("node"), "left").drop("node")
              .join(lead, "leader", "left")
+             .where("doc_id <> leader")
              .select("key", "doc_id", F.coalesce("component", "doc_id").alias("component"),
                      F.coalesce("main", "leader").alias("main")))
     sizes = known.groupBy("key").agg(F.count("*").alias("all"), F.count_if(F.col("component") != F.col("main"))
