@@ -79,6 +79,15 @@ def test_near_duplicates_equal_brute_force(spark):
             len(sets[r.doc_id]), component[r.doc_id], component[r.doc_id] == r.doc_id)
 
 
+def test_near_duplicates_take_missing_ids_and_empty_tables(spark):
+    text = "one two three four five six seven"
+    rows = [(None, text), (4, text), (3, text), (None, "a text without a twin"), (5, None)]
+    got = [(r.doc_id, r.component_id, r.kept) for r in near_duplicates(documents(spark, rows)).collect()]
+    assert sorted(got, key=str) == sorted(
+        [(None, None, True), (None, None, True), (3, 3, True), (4, 3, False), (5, 5, True)], key=str)
+    assert near_duplicates(documents(spark, [])).collect() == []
+
+
 def test_repeated_passages_cover_all_long_repeats(spark):
     rng = random.Random(4)
     word = lambda: "".join(rng.choices("abcdefgh", k=4))
