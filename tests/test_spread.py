@@ -20,6 +20,13 @@ def test_spread_join_equals_plain_join(spark):
         assert sorted(got.collect(), key=str) == sorted(want.collect(), key=str)
 
 
+def test_spread_join_never_broadcasts_the_copies(spark):
+    rows, keyed = spark.range(100).withColumn("k", F.col("id") % 7), spark.range(7).withColumnRenamed("id", "k")
+    for how in ("inner", "left", "left_semi", "left_anti"):
+        plan = spread_join(rows, keyed, "k", "id", how)._jdf.queryExecution().executedPlan().toString()
+        assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_customer_sums_combine_partial_results(spark, root_tiny):
     """Without broadcasts the facts are joined by customer and part, then dealt anew for the sums."""
     limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
