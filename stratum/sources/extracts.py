@@ -78,8 +78,13 @@ def checked(records: DataFrame, table: str) -> DataFrame:
 
 
 def problems_of(rows: DataFrame, table: str) -> DataFrame:
-    """One row for each problem of the checked records."""
-    return rows.select(F.lit(table).alias("source_table"), "src_file", "src_line", F.inline("problems"))
+    """One row for each problem of the checked records.
+
+    Sound records are dropped after the unfolding.  A plain ``inline`` makes Spark filter
+    them before it, which parses each record again for every field.
+    """
+    return (rows.select(F.lit(table).alias("source_table"), "src_file", "src_line", F.inline_outer("problems"))
+            .where(F.col("reason").isNotNull()))
 
 
 def problem_report(problems: DataFrame) -> DataFrame:

@@ -34,6 +34,16 @@ def test_extract_files_give_typed_rows_and_problems(spark, tmp_path):
         extracts.read_extracts(spark, str(tmp_path / "in"), "support_tickets")
 
 
+def test_problems_are_found_with_one_parse_of_each_record(spark):
+    """The lines, one of them damaged, are made up."""
+    lines = spark.createDataFrame([("a.csv", "2,T-1,C-1,P,2024-01-05,,SEV1,x,4.50,8.00,true,false,4.20"),
+                                   ("a.csv", "3,T-2,C-1,P,soon,,SEV1,x,much,8.00,true,false,4.20")], "src_file string, record string")
+    found = extracts.problems_of(extracts.checked(extracts.records_of(lines, "support_tickets"), "support_tickets"), "support_tickets")
+    assert sorted(tuple(r)[2:] for r in found.collect()) == [(3, "opened_date", "soon", "invalid date"), (3, "resolution_hours", "much", "invalid number")]
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("from_csv") == 1
+
+
 def test_onboarding_continues_ids_and_carries_references(spark):
     def frame(table, rows):
         schema = ", ".join(f"{c} string" for c, _ in BUSINESS[table])
