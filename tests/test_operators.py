@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from stratum.operators.kendall import kendall_tau_b
 from stratum.operators.ranking import global_order, ntile_from_rn, with_ntile, with_rank
 from stratum.operators.stats import average_ranks, grouped_percentiles, t_quantile, t_two_sided_p
+from stratum.plans.statistics import profile_table
 
 
 def _rows(n=257, seed=3):
@@ -155,3 +156,12 @@ def test_pearson_and_spearman_match_pandas(spark, root_tiny):
                     assert have is None
                 else:
                     assert have is not None and math.isclose(have, want, rel_tol=1e-9, abs_tol=1e-9)
+
+
+def test_table_profile_reads_each_column_by_itself(spark):
+    rows = spark.createDataFrame([("a", 1, None), ("a", 1, None), ("b", None, 2.5), (None, 3, 2.5)], "k string, n int, x double")
+    want = [("k", 1, "string", 1, 25.0, 2, "a", "b"), ("n", 2, "int", 1, 25.0, 2, "1", "3"), ("x", 3, "double", 2, 50.0, 1, "2.5", "2.5")]
+    for keys, duplicates in ((None, 1), (["k", "n"], 3)):
+        profile = profile_table(rows, keys)
+        assert "Expand" not in profile._jdf.queryExecution().optimizedPlan().toString()
+        assert sorted(tuple(r) for r in profile.collect()) == [(*w[:3], 4, duplicates, *w[3:]) for w in want]
