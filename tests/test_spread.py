@@ -7,7 +7,11 @@ import re
 from pyspark.sql import functions as F
 
 from stratum.operators.spread import spread_join
+from stratum.plans import warehouse as warehouse_layers
+from stratum.plans.context import forget
 from stratum.plans.customer import customer_activity
+from stratum.plans.ingest import load_revenue_fact
+from stratum.sources.files import content
 
 
 def test_spread_join_equals_plain_join(spark):
@@ -37,3 +41,19 @@ def test_customer_sums_combine_partial_results(spark, root_tiny):
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
     assert len(re.findall(r"hashpartitioning\(customer_id#\d+, _part#\d+", plan)) >= 4
     assert not re.search(r"Join \[customer_id#\d+\], \[customer_id#\d+\], LeftSemi", plan)
+
+
+def test_tasks_follow_the_size_of_the_table(spark, root_tiny, monkeypatch):
+    """More stored bytes mean more tasks for every sort of the rows, whatever the session's shuffles have."""
+    wanted = sorted(load_revenue_fact(spark, root_tiny).collect())
+    stored = content(spark, f"{root_tiny}/revenue_txns.parquet")[1]
+    monkeypatch.setattr(warehouse_layers, "TASK_BYTES", stored / 9)
+    forget(spark)
+    try:
+        loaded = load_revenue_fact(spark, root_tiny)
+        plan = loaded._jdf.queryExecution().executedPlan().toString()
+        assert sorted(loaded.collect()) == wanted
+    finally:
+        forget(spark)
+    assert re.search(r"hashpartitioning\(transaction_id#\d+, 9\)", plan)
+    assert len(re.findall(r"hashpartitioning\(customer_id#\d+, _part#\d+, 9\)", plan)) >= 4
