@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from stratum.functions.columns import flag_is_valid, parse_flag, record_hash
 from stratum.operators.ranking import global_order
-from stratum.operators.spread import spread_join
+from stratum.operators.spread import by_key
 from stratum.plans.context import warehouse
 from stratum.plans.warehouse import LANDING_ORDER, passes_staging
 from stratum.sources.files import exists, read_text, write_text
@@ -337,14 +337,16 @@ MONEY = ["net_revenue_usd", "estimated_cost_usd", "gross_profit_usd"]
 def merged_revenue(spark: SparkSession, root: str) -> DataFrame:
     """All columns of every transaction after its corrections in landing order; only the money columns change."""
     wh = warehouse(spark, root)
-    rows = wh.landed("revenue_txns").dropDuplicates(["src_file", "src_line"]).where(passes_staging("revenue_txns"))
-    rows = (spread_join(rows, wh.customers.select("customer_id"), "customer_id", "transaction_id", "left_semi")
+    tasks = wh.tasks("revenue_txns")
+    rows = (by_key(wh.landed("revenue_txns"), "src_file", "src_line", tasks=tasks).dropDuplicates(["src_file", "src_line"])
+            .where(passes_staging("revenue_txns")))
+    rows = (wh.with_customers("revenue_txns", rows, wh.customers.select("customer_id"), "left_semi")
             .join(wh.small(wh.products.select("product_code"), "products"), "product_code", "left_semi")
             .join(wh.small(wh.regions.select("region_code"), "regions"), "region_code", "left_semi")
             .join(wh.small(wh.currencies, "currencies"), "currency_code", "left_semi"))
     order = F.struct(*[F.col(c) for c in LANDING_ORDER])
     columns = business_columns("revenue_txns")
-    g = rows.groupBy("transaction_id").agg(
+    g = by_key(rows, "transaction_id", tasks=tasks).groupBy("transaction_id").agg(
         F.min_by(F.struct(*[c for c in columns[1:] if c not in MONEY]), order).alias("first"),
         F.max_by(F.struct(*MONEY), order).alias("last"), F.count(F.lit(1)).alias("versions"))
     return g.select("transaction_id", *[F.col(f"{'last' if c in MONEY else 'first'}.{c}") for c in columns[1:]], "versions")

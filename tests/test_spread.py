@@ -10,7 +10,7 @@ from stratum.operators.spread import spread_join
 from stratum.plans import warehouse as warehouse_layers
 from stratum.plans.context import forget
 from stratum.plans.customer import customer_activity
-from stratum.plans.ingest import load_revenue_fact
+from stratum.plans.ingest import load_revenue_fact, merge_revenue_corrections
 from stratum.sources.files import content
 
 
@@ -57,3 +57,14 @@ def test_tasks_follow_the_size_of_the_table(spark, root_tiny, monkeypatch):
         forget(spark)
     assert re.search(r"hashpartitioning\(transaction_id#\d+, 9\)", plan)
     assert len(re.findall(r"hashpartitioning\(customer_id#\d+, _part#\d+, 9\)", plan)) >= 4
+
+
+def test_corrections_are_merged_in_as_many_tasks_as_the_table_needs(spark, root_tiny, monkeypatch):
+    monkeypatch.setattr(warehouse_layers, "TASK_BYTES", content(spark, f"{root_tiny}/revenue_txns.parquet")[1] / 9)
+    forget(spark)
+    try:
+        plan = merge_revenue_corrections(spark, root_tiny)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        forget(spark)
+    for keys in (r"src_file#\d+, src_line#\d+L?", r"transaction_id#\d+"):
+        assert set(re.findall(rf"hashpartitioning\({keys}, (\d+)\)", plan)) >= {"9"}
