@@ -68,3 +68,10 @@ def test_corrections_are_merged_in_as_many_tasks_as_the_table_needs(spark, root_
         forget(spark)
     for keys in (r"src_file#\d+, src_line#\d+L?", r"transaction_id#\d+"):
         assert set(re.findall(rf"hashpartitioning\({keys}, (\d+)\)", plan)) >= {"9"}
+
+
+def test_account_rows_are_dealt_by_key_before_they_are_sorted(spark, root_tiny):
+    """Else the task that reads a file sorts all accounts in it."""
+    plan = warehouse_layers.Warehouse(spark, root_tiny).customers._jdf.queryExecution().executedPlan().toString()
+    for keys in (r"src_file#\d+, src_line#\d+L?", r"customer_id#\d+"):
+        assert re.search(rf"hashpartitioning\({keys}, \d+\), REPARTITION_BY_COL", plan)
