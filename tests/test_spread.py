@@ -6,6 +6,7 @@ import re
 
 from pyspark.sql import functions as F
 
+from stratum.ml.features import churn_trailing_activity, customer_feature_history
 from stratum.operators.spread import spread_join
 from stratum.plans import warehouse as warehouse_layers
 from stratum.plans.context import forget
@@ -70,6 +71,13 @@ def test_corrections_are_merged_in_as_many_tasks_as_the_table_needs(spark, root_
         assert set(re.findall(rf"hashpartitioning\({keys}, (\d+)\)", plan)) >= {"9"}
 
 
+def test_rows_of_every_customer_are_never_broadcast(spark, root_tiny):
+    """Spark would: by their compressed files such frames look small."""
+    for view in (customer_feature_history, churn_trailing_activity):
+        plan = view(spark, root_tiny)._jdf.queryExecution().executedPlan().toString()
+        assert not re.search(r"Broadcast\w+Join \[customer_id", plan), view.__name__
+
+
 def test_account_rows_are_dealt_by_key_before_they_are_sorted(spark, root_tiny):
     """Else the task that reads a file sorts all accounts in it."""
     plan = warehouse_layers.Warehouse(spark, root_tiny).customers._jdf.queryExecution().executedPlan().toString()
