@@ -11,6 +11,7 @@ from stratum.operators.spread import spread_join
 from stratum.plans import warehouse as warehouse_layers
 from stratum.plans.context import forget
 from stratum.plans.customer import customer_activity
+from stratum.plans.dashboard import market_executive_picks
 from stratum.plans.ingest import load_revenue_fact, merge_revenue_corrections
 from stratum.sources.files import content
 
@@ -73,7 +74,7 @@ def test_corrections_are_merged_in_as_many_tasks_as_the_table_needs(spark, root_
 
 def test_rows_of_every_customer_are_never_broadcast(spark, root_tiny):
     """Spark would: by their compressed files such frames look small."""
-    for view in (customer_feature_history, churn_trailing_activity):
+    for view in (customer_feature_history, churn_trailing_activity, market_executive_picks):
         plan = view(spark, root_tiny)._jdf.queryExecution().executedPlan().toString()
         assert not re.search(r"Broadcast\w+Join \[customer_id", plan), view.__name__
 
