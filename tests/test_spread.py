@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 from stratum.ml.features import churn_trailing_activity, customer_feature_history
 from stratum.operators.spread import spread_join
 from stratum.plans import warehouse as warehouse_layers
+from stratum.plans.advanced import revenue_at_risk_scores
 from stratum.plans.context import forget
-from stratum.plans.customer import customer_activity
+from stratum.plans.customer import customer_360, customer_activity
 from stratum.plans.dashboard import market_executive_picks
 from stratum.plans.ingest import load_revenue_fact, merge_revenue_corrections
 from stratum.plans.revenue import star_monthly_rollup
@@ -76,7 +77,8 @@ def test_corrections_are_merged_in_as_many_tasks_as_the_table_needs(spark, root_
 
 def test_rows_of_every_customer_are_never_broadcast(spark, root_tiny):
     """Spark would: by their compressed files such frames look small."""
-    for view in (customer_feature_history, churn_trailing_activity, market_executive_picks, star_monthly_rollup, revenue_by_historic_segment):
+    for view in (customer_360, revenue_at_risk_scores, customer_feature_history, churn_trailing_activity, market_executive_picks,
+                 star_monthly_rollup, revenue_by_historic_segment):
         plan = view(spark, root_tiny)._jdf.queryExecution().executedPlan().toString()
         assert not re.search(r"Broadcast\w+Join \[customer_id", plan), view.__name__
 
