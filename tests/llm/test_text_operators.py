@@ -13,6 +13,7 @@ import numpy as np
 import pytest
 
 from stratum.llm import attention, textarrays
+from stratum.llm import text_scores as text_scores_module
 from stratum.llm.decontamination import contaminated
 from stratum.llm.line_dedup import without_repeated_lines
 from stratum.llm.near_duplicates import near_duplicates
@@ -264,6 +265,23 @@ def test_scores_and_unigram_base(spark):
         assert -1e9 < r.score < 0
 
 
+@pytest.mark.skipif(not TOKENIZERS, reason="needs the public vocabulary files")
+def test_attention_model_learns_from_every_training_text(spark, monkeypatch):
+    ranks = text_scores_module.read_ranks(os.path.join(TOKENIZERS, "byte_bpe_50k.tiktoken"))
+    chain = text_scores_module.Transitions(np.zeros(1, np.int64), np.ones(1, np.int64), max(ranks.values()) + 1)
+    rows = [(i, "red green blue " * (1 + i % 20)) for i in range(3500)]
+    windows = text_scores_module._training_windows(documents(spark, rows), spark.sparkContext.broadcast((ranks, chain)))
+    width = attention.CONTEXT + attention.SPAN + 1
+    window = np.frombuffer(b"".join(r.windows for r in windows.collect()), np.int8).reshape(-1, width).astype(np.int64)
+    assert (window[:, attention.CONTEXT + 1:] >= 0).sum() == sum(len(split(t)) + 1 for _, t in rows)
+
+    monkeypatch.setattr(text_scores_module, "TASK_WINDOWS", 2000)
+    model = text_scores_module._fitted(windows, text_scores_module.SYMBOLS + 2)
+    before = attention.parameters(attention.untrained(text_scores_module.SYMBOLS + 2), text_scores_module.SYMBOLS + 2)
+    fitted, unfitted = (attention.log_probabilities(m, window).mean() for m in (model, before))
+    assert fitted > unfitted / 4
+
+
 @pytest.mark.skipif(not TOKENIZERS, reason="needs the public vocabulary files")
 def test_token_counts_equal_the_tokenizer_library(spark):
     from tokenizers import Tokenizer
